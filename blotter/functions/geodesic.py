@@ -12,12 +12,18 @@ than 1e-12 rad; near-antipodal pairs that do not converge give null.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's UDF code by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # WGS-84 ellipsoid: equatorial radius in km and flattening.
 WGS84_A_KM = 6378.137
 WGS84_F = 1 / 298.257223563

@@ -40,16 +40,18 @@ def us_timestamp(c: Column | str) -> Column:
     """
     c = _col(c)
     parts = F.split(c, "[/ :]")
-    hour12 = parts.getItem(3).cast("int")
-    hour24 = F.when(parts.getItem(6) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    made = F.try_make_timestamp_ntz(
-        parts.getItem(2).cast("int"),
-        parts.getItem(0).cast("int"),
-        parts.getItem(1).cast("int"),
-        hour24,
-        parts.getItem(4).cast("int"),
-        parts.getItem(5).cast("int"),
-    )
+
+    # `get` yields null instead of failing when a malformed cell splits short;
+    # the layout test below decides, but the parts may be evaluated eagerly.
+    def part(i: int) -> Column:
+        return F.get(parts, F.lit(i))
+
+    def number(i: int) -> Column:
+        return part(i).try_cast("int")
+
+    hour12 = number(3)
+    hour24 = F.when(part(6) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
+    made = F.try_make_timestamp_ntz(number(2), number(0), number(1), hour24, number(4), number(5))
     return F.when(c.rlike(US_TIMESTAMP_TEXT) & hour12.between(1, 12), made)
 
 

@@ -9,8 +9,11 @@ that the result carries are attached from a literal array by index.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +21,9 @@ from pyspark.sql import types as T
 from blotter.functions.geodesic import geodesic_km, vincenty_km
 from blotter.operators.joins import has_at_most
 
+# Ship this module's UDF code by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Largest site table measured per point row.
 DEFAULT_MAX_SITES = 2048
 # Distances closer than this (km, one micrometre) are treated as a tie.
