@@ -81,8 +81,10 @@ typed0 AS (
 ),
 typed AS (
   SELECT * EXCLUDE (lat, lon, lat0, lon0), typed0.lat AS raw_lat, typed0.lon AS raw_lon,
-    CASE WHEN lat0 BETWEEN -90 AND 90 AND lon0 BETWEEN -180 AND 180 THEN lat0 END AS lat,
-    CASE WHEN lat0 BETWEEN -90 AND 90 AND lon0 BETWEEN -180 AND 180 THEN lon0 END AS lon
+    CASE WHEN coalesce(NOT lat0 BETWEEN -90 AND 90, false) OR coalesce(NOT lon0 BETWEEN -180 AND 180, false)
+      THEN NULL ELSE lat0 END AS lat,
+    CASE WHEN coalesce(NOT lat0 BETWEEN -90 AND 90, false) OR coalesce(NOT lon0 BETWEEN -180 AND 180, false)
+      THEN NULL ELSE lon0 END AS lon
   FROM typed0
 )"""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import double_text, int_text, us_timestamp, valid_coordinates
+from blotter.functions.parsing import double_text, int_text, us_timestamp
 from blotter.sources.tables import EXTRACTS, read_raw_incidents
 
 TYPED_COLUMNS: tuple[str, ...] = (
@@ -29,7 +29,9 @@ PARSED_FROM: dict[str, str] = {
 def typed_expressions() -> dict[str, Column]:
     """Typed column -> expression over the raw text columns."""
     lat, lon = double_text("lat"), double_text("lon")
-    in_range = valid_coordinates(lat, lon)
+    # Only a present value outside its range voids the pair; a missing one does not.
+    out_of_range = (F.coalesce(~lat.between(-90.0, 90.0), F.lit(False))
+                    | F.coalesce(~lon.between(-180.0, 180.0), F.lit(False)))
     return {
         "incident_id": F.col("dr_no"),
         "source": F.col("source"),
@@ -42,8 +44,8 @@ def typed_expressions() -> dict[str, Column]:
         "premise": F.col("premis_desc"),
         "weapon_code": int_text("weapon_used_cd"),
         # A position outside the valid ranges nulls both coordinates.
-        "lat": F.when(in_range, lat),
-        "lon": F.when(in_range, lon),
+        "lat": F.when(~out_of_range, lat),
+        "lon": F.when(~out_of_range, lon),
     }
 
 
