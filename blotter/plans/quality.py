@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import us_timestamp
 from blotter.operators.dedup import asc_nulls_last, latest_nulls_last
 from blotter.plans.common import RAW_INCIDENTS_SQL, TYPED_INCIDENTS_SQL
-from blotter.sources.storage import output_path
+from blotter.sources.storage import location_key, output_path
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, read_raw_incidents
 from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
@@ -42,7 +42,7 @@ def parse_failures(raw: DataFrame) -> DataFrame:
 def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Parse failures per extract and column; rows without a report date go to a quarantine table."""
     raw = read_raw_incidents(spark, data_dir)
-    quarantine_dir = quarantine_dir or output_path(spark, "quarantine", "no_report_date")
+    quarantine_dir = quarantine_dir or output_path(spark, "quarantine", "no_report_date", location_key(data_dir))
     raw.where(us_timestamp("date_rptd").isNull()).write.mode("overwrite").parquet(quarantine_dir)
     return parse_failures(raw)
 
@@ -53,7 +53,7 @@ def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The parse-failure counts are written beside the table. Returns the typed
     table as read back from storage.
     """
-    out_dir = out_dir or output_path(spark, "typed_incidents")
+    out_dir = out_dir or output_path(spark, "typed_incidents", location_key(data_dir))
     raw = read_raw_incidents(spark, data_dir)
     typed = type_incidents(raw).withColumn("report_year", F.year("reported_at"))
     typed.write.mode("overwrite").partitionBy("report_year").parquet(out_dir)
@@ -149,7 +149,7 @@ def merge_current(existing: DataFrame, arriving_typed: DataFrame) -> DataFrame:
 
 def incident_current_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the one-row-per-id current table built from both extracts."""
-    out_dir = out_dir or output_path(spark, "incident_current")
+    out_dir = out_dir or output_path(spark, "incident_current", location_key(data_dir))
     current_rows(type_incidents(read_raw_incidents(spark, data_dir))).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

@@ -8,6 +8,7 @@ is registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -30,3 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output under the shared location."""
     return posixpath.join(shared_dir(spark), "blotter", *parts)
+
+
+def location_key(path: str) -> str:
+    """A short stable name for an input location, so state for different inputs never mixes."""
+    return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
