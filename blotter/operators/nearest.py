@@ -31,9 +31,12 @@ TIE_TOLERANCE_KM = 1e-9
 # Bound on points x sites evaluated in one NumPy pass, to cap task memory.
 _CHUNK_CELLS = 2_000_000
 
-_MATCH_TYPE = T.ArrayType(T.StructType([
+_MATCH_TYPE = T.StructType([
+    T.StructField("idx", T.ArrayType(T.IntegerType())), T.StructField("distance_km", T.ArrayType(T.DoubleType())),
+])
+_FIRST_TYPE = T.StructType([
     T.StructField("idx", T.IntegerType()), T.StructField("distance_km", T.DoubleType()),
-]))
+])
 
 
 def with_distance(df: DataFrame, lat: str, lon: str, site_lat: str, site_lon: str,
@@ -57,26 +60,43 @@ def _distance_matrix(plat: np.ndarray, plon: np.ndarray, slat: np.ndarray, slon:
 
 
 def _nearest_udf(slat: np.ndarray, slon: np.ndarray, ties: str, tol: float):
-    @F.pandas_udf(_MATCH_TYPE)
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.Series:
+    """Vectorized nearest-site search; 'first' returns one (idx, km), 'all' the lists of tied sites."""
+
+    def search(lat: pd.Series, lon: pd.Series):
         plat = lat.to_numpy("float64", na_value=np.nan)
         plon = lon.to_numpy("float64", na_value=np.nan)
-        out: list = [None] * len(plat)
         for sl, d in _distance_matrix(plat, plon, slat, slon):
-            with np.errstate(invalid="ignore"):
-                best = np.nanmin(np.where(np.isnan(d), np.inf, d), axis=1)
-            near = d <= (best + tol)[:, None]
-            base = sl.start
-            for i in range(d.shape[0]):
-                if not np.isfinite(best[i]):
-                    continue
-                hits = np.flatnonzero(near[i])
-                if ties == "first":
-                    hits = hits[:1]
-                out[base + i] = [{"idx": int(j), "distance_km": float(d[i, j])} for j in hits]
-        return pd.Series(out, dtype=object)
+            d = np.where(np.isnan(d), np.inf, d)
+            best = d.min(axis=1)
+            yield sl, d, best
+
+    if ties == "first":
+        @F.pandas_udf(_FIRST_TYPE)
+        def first(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+            idx = np.zeros(len(lat), dtype="int32")
+            dist = np.full(len(lat), np.nan)
+            for sl, d, best in search(lat, lon):
+                # First site (in carry order) within the tie tolerance of the minimum.
+                idx[sl] = np.argmax(d <= (best + tol)[:, None], axis=1)
+                dist[sl] = best
+            ok = np.isfinite(dist)
+            return pd.DataFrame({"idx": pd.Series(idx, dtype="Int32").where(ok, None),
+                                 "distance_km": pd.Series(dist).where(ok, None)})
+        return first
+
+    @F.pandas_udf(_MATCH_TYPE)
+    def every(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        idx_out: list = []
+        dist_out: list = []
+        for _sl, d, best in search(lat, lon):
+            near = (d <= (best + tol)[:, None]) & np.isfinite(best)[:, None]
+            rows, cols = np.nonzero(near)
+            cuts = np.cumsum(near.sum(axis=1))[:-1]
+            idx_out += np.split(cols.astype("int32"), cuts)
+            dist_out += np.split(d[rows, cols], cuts)
+        return pd.DataFrame({"idx": idx_out, "distance_km": dist_out})
 
-    return nearest
+    return every
 
 
 def nearest_sites(points: DataFrame, sites: DataFrame, ties: str = "all", lat: str = "lat", lon: str = "lon",
@@ -97,7 +117,12 @@ def nearest_sites(points: DataFrame, sites: DataFrame, ties: str = "all", lat: s
     carried = F.array(*[F.struct(*[F.lit(r[2 + k]).alias(c) for k, c in enumerate(carry)]) for r in rows])
     udf = _nearest_udf(slat, slon, ties, tie_tolerance_km)
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    matched = located.withColumn("_m", F.explode(udf(F.col(lat), F.col(lon))))
+    found = located.withColumn("_f", udf(F.col(lat), F.col(lon)))
+    if ties == "first":
+        matched = found.where(F.col("_f.idx").isNotNull()).withColumnRenamed("_f", "_m")
+    else:
+        pairs = F.arrays_zip(F.col("_f.idx").alias("idx"), F.col("_f.distance_km").alias("distance_km"))
+        matched = found.withColumn("_m", F.explode(pairs))
     site = F.element_at(carried, F.col("_m.idx") + 1)
     return matched.select(
         *points.columns,

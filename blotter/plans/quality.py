@@ -185,7 +185,7 @@ SELECT source, CAST(year(reported_at) AS INTEGER) AS year, count(*) AS total,
 FROM typed GROUP BY 1, 2"""
 
 DISTINCT_INCIDENTS_SQL = f"""WITH {RAW_INCIDENTS_SQL}
-SELECT source, dr_no, date_rptd, count(*) AS copies FROM raw GROUP BY ALL"""
+SELECT source, dr_no, date_rptd, count(*) AS copies FROM raw GROUP BY source, {', '.join(RAW_INCIDENT_COLUMNS)}"""
 
 _DIFF = ", ".join(
     f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
