@@ -15,6 +15,7 @@ INTEGER_TEXT = r"^\s*(-?[0-9]+)\s*$"
 DECIMAL_TEXT = r"^\s*([-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 # US export layout `M/d/yyyy h:m:s AM`, each number with or without a leading zero.
 US_TIMESTAMP_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2} (AM|PM)$"
+US_TIMESTAMP_FORMAT = "M/d/yyyy h:m:s a"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,27 +33,16 @@ def double_text(c: Column | str) -> Column:
 
 
 def us_timestamp(c: Column | str) -> Column:
-    """`timestamp_ntz` from `MM/dd/yyyy hh:mm:ss AM` text, padded or not.
+    """`timestamp_ntz` from `MM/dd/yyyy hh:mm:ss AM` text, each number padded or not.
 
     Impossible dates (30 February, month 13), an hour outside 1-12, other
-    layouts and nulls give null. No time zone is involved, so wall-clock
-    times never shift.
+    layouts and nulls give null. The non-failing parse decides validity; the
+    value itself is parsed without a time zone, so wall-clock times never shift.
+    Both are Spark's own datetime parser, evaluated in generated code.
     """
     c = _col(c)
-    parts = F.split(c, "[/ :]")
-
-    # `get` yields null instead of failing when a malformed cell splits short;
-    # the layout test below decides, but the parts may be evaluated eagerly.
-    def part(i: int) -> Column:
-        return F.get(parts, F.lit(i))
-
-    def number(i: int) -> Column:
-        return part(i).try_cast("int")
-
-    hour12 = number(3)
-    hour24 = F.when(part(6) == "PM", hour12 % 12 + 12).otherwise(hour12 % 12)
-    made = F.try_make_timestamp_ntz(number(2), number(0), number(1), hour24, number(4), number(5))
-    return F.when(c.rlike(US_TIMESTAMP_TEXT) & hour12.between(1, 12), made)
+    fmt = F.lit(US_TIMESTAMP_FORMAT)
+    return F.when(c.rlike(US_TIMESTAMP_TEXT) & F.try_to_timestamp(c, fmt).isNotNull(), F.to_timestamp_ntz(c, fmt))
 
 
 def currency_int(c: Column | str) -> Column:
