@@ -1,17 +1,19 @@
 """Where jobs write: a folder under the cluster's shared checkpoint location.
 
 The location comes from the session (`spark.checkpoint.dir`, or the
-checkpoint directory already set on the context). Only when neither is set,
-as in local runs and tests, a folder under the session's warehouse directory
-is registered as the checkpoint directory.
+checkpoint directory already set on the context). When neither is set, a
+session whose executors live in one process (`local[...]`) uses a folder under
+its warehouse directory; on a cluster, where every machine would write to its
+own disk, the job stops with a message that names the setting.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -23,6 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # The context appends a per-application folder; its parent is the configured one.
         return posixpath.dirname(current.rstrip("/"))
+    master = spark.conf.get("spark.master", "")
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("spark.checkpoint.dir is not set: name a folder that the driver and all executors share")
     base = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     spark.sparkContext.setCheckpointDir(base)
     return base
@@ -36,3 +41,14 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 def location_key(path: str) -> str:
     """A short stable name for an input location, so state for different inputs never mixes."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """The rows of `frame`, written once to a new folder of the shared location and read back.
+
+    Cuts the lineage like a checkpoint, but computes the frame only once, and later
+    reads can skip columns. The folder stays, as the returned frame reads it lazily.
+    """
+    path = output_path(frame.sparkSession, "intermediate", f"{label}-{uuid.uuid4().hex}")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
