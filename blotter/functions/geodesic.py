@@ -43,8 +43,8 @@ def vincenty_km(lat1, lon1, lat2, lon2) -> np.ndarray:
     """Element-wise WGS-84 distance in km between arrays of points in degrees.
 
     Inputs broadcast against each other (points against a row of sites gives
-    a matrix). NaN inputs and non-converging pairs give NaN; identical points
-    give 0.0.
+    a matrix). NaN inputs give NaN; identical points give 0.0. Pairs almost opposite on
+    the globe, for which the iteration does not settle, get their great-circle distance.
     """
     lat1, lon1, lat2, lon2 = np.broadcast_arrays(*(np.asarray(x, dtype="float64") for x in (lat1, lon1, lat2, lon2)))
     f = WGS84_F
@@ -82,7 +82,9 @@ def vincenty_km(lat1, lon1, lat2, lon2) -> np.ndarray:
                                                   - b / 6 * cos_2sm * (-3 + 4 * sin_s**2) * (-3 + 4 * cos_2sm**2)))
         dist = WGS84_B_KM * a * (sigma - d_sigma)
     dist = np.where(sin_s == 0, 0.0, dist)
-    return np.where(converged | (sin_s == 0), dist, np.nan)
+    half = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(big_l / 2) ** 2
+    around = 2 * (2 * WGS84_A_KM + WGS84_B_KM) / 3 * np.arcsin(np.sqrt(np.clip(half, 0, 1)))
+    return np.where(converged | (sin_s == 0), dist, around)
 
 
 @F.pandas_udf(T.DoubleType())

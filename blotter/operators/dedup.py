@@ -44,12 +44,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column], coun
     `count_as`, the number of input rows per key is added under that name.
     """
     rest = [c for c in df.columns if c not in keys]
-    tiebreak = [f for c in rest for f in asc_nulls_last(c)]
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(list(order) + tiebreak)]
-    best = F.min(F.struct(*fields, F.struct(*rest).alias("_row"))).alias("_best")
-    aggs = [best] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
+    for i, c in enumerate(rest):
+        missing, value = asc_nulls_last(c)
+        fields += [missing.alias(f"_n{i}"), value.alias(f"_v{i}")]
+    aggs = [F.min(F.struct(*fields)).alias("_best")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest]]
-    if count_as:
-        cols.append(count_as)
-    return out.select(*cols).select(*df.columns, *([count_as] if count_as else []))
+    values = {c: F.col(f"_best._v{i}").alias(c) for i, c in enumerate(rest)}
+    return out.select(*(values.get(c, c) for c in df.columns), *([count_as] if count_as else []))

@@ -1,14 +1,11 @@
-"""Lookup joins with a selectable physical strategy and size-checked broadcasts."""
+"""Lookup joins with a selectable physical strategy."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-log = logging.getLogger(__name__)
-
 # Join strategy name -> Spark join hint.
 STRATEGY_HINTS: dict[str, str | None] = {
     "auto": None,
@@ -17,33 +14,18 @@ STRATEGY_HINTS: dict[str, str | None] = {
     "shuffle_hash": "shuffle_hash",
     "nested_loop": "shuffle_replicate_nl",
 }
-# Strategies that copy the right side to every task; they need a bounded right side.
-BOUNDED_STRATEGIES = {"broadcast", "nested_loop"}
-# Default bound on a replicated right side.
-DEFAULT_MAX_RIGHT_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, n: int) -> bool:
-    """True when `df` has at most n rows; reads at most n + 1 rows to find out."""
-    return df.limit(n + 1).count() <= n
-
 
 def lookup_join(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
-                strategy: str = "auto", max_right_rows: int = DEFAULT_MAX_RIGHT_ROWS) -> DataFrame:
+                strategy: str = "auto") -> DataFrame:
     """Join `left` to a lookup table with the requested physical strategy.
 
-    'auto' lets Spark choose; 'broadcast', 'merge', 'shuffle_hash' and
-    'nested_loop' request broadcast hash, sort-merge, shuffled hash and
-    replicated nested-loop joins. The replicating strategies are used only
-    after checking that the right side has at most `max_right_rows` rows;
-    beyond that the join falls back to a sort-merge join, which gives the same
-    rows. Unknown strategy names are rejected rather than silently ignored.
+    'auto' lets Spark choose by the right side's size. 'broadcast', 'merge', 'shuffle_hash' and
+    'nested_loop' request broadcast hash, sort-merge, shuffled hash and replicated nested-loop joins,
+    at any size; ask for 'broadcast' or 'nested_loop', which copy the right side to every task, only
+    for fixed lookups such as the police stations. Unknown names are rejected rather than ignored.
     """
     if strategy not in STRATEGY_HINTS:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {sorted(STRATEGY_HINTS)}")
-    if strategy in BOUNDED_STRATEGIES and not has_at_most(right, max_right_rows):
-        log.warning("right side exceeds %d rows; %s join replaced by sort-merge", max_right_rows, strategy)
-        strategy = "merge"
     hint = STRATEGY_HINTS[strategy]
     if hint is not None:
         right = right.hint(hint)

@@ -19,13 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.geodesic import geodesic_km, vincenty_km
-from blotter.operators.joins import has_at_most
 
 # Ship this module's UDF code by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Largest site table measured per point row.
-DEFAULT_MAX_SITES = 2048
 # Distances closer than this (km, one micrometre) are treated as a tie.
 TIE_TOLERANCE_KM = 1e-9
 # Bound on points x sites evaluated in one NumPy pass, to cap task memory.
@@ -45,10 +42,8 @@ def with_distance(df: DataFrame, lat: str, lon: str, site_lat: str, site_lon: st
     return df.withColumn(name, geodesic_km(F.col(lat), F.col(lon), F.col(site_lat), F.col(site_lon)))
 
 
-def _collect_sites(sites: DataFrame, lat: str, lon: str, carry: tuple[str, ...], max_sites: int) -> list:
+def _collect_sites(sites: DataFrame, lat: str, lon: str, carry: tuple[str, ...]) -> list:
     located = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-    if not has_at_most(located, max_sites):
-        raise ValueError(f"site table exceeds {max_sites} rows; split it and combine per-part minima")
     return located.select(lat, lon, *carry).orderBy(*carry, lat, lon).collect()
 
 
@@ -101,17 +96,18 @@ def _nearest_udf(slat: np.ndarray, slon: np.ndarray, ties: str, tol: float):
 
 def nearest_sites(points: DataFrame, sites: DataFrame, ties: str = "all", lat: str = "lat", lon: str = "lon",
                   site_lat: str = "site_lat", site_lon: str = "site_lon",
-                  carry: tuple[str, ...] = ("prec", "division"), max_sites: int = DEFAULT_MAX_SITES,
+                  carry: tuple[str, ...] = ("prec", "division"),
                   tie_tolerance_km: float = TIE_TOLERANCE_KM) -> DataFrame:
     """Attach the nearest site(s) and `distance_km` to every located point row.
 
     ties='all' emits one row per site at the smallest distance; ties='first'
     keeps exactly one, the site that sorts first by `carry` (for stations, the
-    smaller precinct number). Rows with a null coordinate are dropped.
+    smaller precinct number). Rows with a null coordinate are dropped. Sites are a small, fixed lookup:
+    the driver collects them and every task measures each point against all.
     """
     if ties not in ("all", "first"):
         raise ValueError("ties must be 'all' or 'first'")
-    rows = _collect_sites(sites, site_lat, site_lon, carry, max_sites)
+    rows = _collect_sites(sites, site_lat, site_lon, carry)
     slat = np.array([r[0] for r in rows], dtype="float64")
     slon = np.array([r[1] for r in rows], dtype="float64")
     carried = F.array(*[F.struct(*[F.lit(r[2 + k]).alias(c) for k, c in enumerate(carry)]) for r in rows])
@@ -119,7 +115,8 @@ def nearest_sites(points: DataFrame, sites: DataFrame, ties: str = "all", lat: s
     located = points.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     found = located.withColumn("_f", udf(F.col(lat), F.col(lon)))
     if ties == "first":
-        matched = found.where(F.col("_f.idx").isNotNull()).withColumnRenamed("_f", "_m")
+        # A filter on `_f` would be pushed below it and measure every row twice; exploding is not.
+        matched = found.withColumn("_m", F.explode(F.filter(F.array("_f"), lambda m: m["idx"].isNotNull())))
     else:
         pairs = F.arrays_zip(F.col("_f.idx").alias("idx"), F.col("_f.distance_km").alias("distance_km"))
         matched = found.withColumn("_m", F.explode(pairs))
@@ -132,10 +129,9 @@ def nearest_sites(points: DataFrame, sites: DataFrame, ties: str = "all", lat: s
 
 
 def nearest_distance(points: DataFrame, sites: DataFrame, lat: str = "lat", lon: str = "lon",
-                     site_lat: str = "site_lat", site_lon: str = "site_lon", name: str = "min_distance_km",
-                     max_sites: int = DEFAULT_MAX_SITES) -> DataFrame:
+                     site_lat: str = "site_lat", site_lon: str = "site_lon", name: str = "min_distance_km") -> DataFrame:
     """Add the distance to the nearest site (null when the point has no coordinates)."""
-    rows = _collect_sites(sites, site_lat, site_lon, (), max_sites)
+    rows = _collect_sites(sites, site_lat, site_lon, ())
     slat = np.array([r[0] for r in rows], dtype="float64")
     slon = np.array([r[1] for r in rows], dtype="float64")
 

@@ -59,7 +59,7 @@ def firearm_dayparts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     df = typed(spark, data_dir).where(
         F.col("incident_id").isNotNull() & F.col("reported_at").isNotNull() & F.col("time_hhmm").isNotNull()
         & is_firearm(F.col("weapon_code")))
-    one = keep_first(df, ["incident_id"], asc_nulls_last("reported_at") + asc_nulls_last("time_hhmm"))
+    one = keep_first(df.select("incident_id", "reported_at", "time_hhmm"), ["incident_id"], asc_nulls_last("reported_at") + asc_nulls_last("time_hhmm"))
     return (one.groupBy(F.year("reported_at").cast("int").alias("year"),
                         daypart(F.col("time_hhmm")).alias("time_period"))
             .agg(F.count(F.lit(1)).alias("incident_count")))

@@ -53,20 +53,21 @@ def top_months_by_occurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_series_by_area(df: DataFrame) -> DataFrame:
     """Monthly counts per precinct over the whole report-month range, zero-filled.
 
-    The global first and last month come from a scalar subquery over the
-    aggregated counts; every precinct expands that range with `sequence`, and
-    the dense grid is left-joined to the counts. Work and output grow with
-    precincts x months, never with pairs of incident rows.
+    Rows are read and counted once. The range of months comes from a window over one
+    row per precinct, each with its counts by month.
     """
     kept = df.where(F.col("reported_at").isNotNull() & F.col("area_id").isNotNull())
     counts = (kept.groupBy("area_id", F.trunc(F.to_date("reported_at"), "month").alias("month_start"))
               .agg(F.count(F.lit(1)).alias("incident_count")))
-    lo = counts.agg(F.min("month_start")).scalar()
-    hi = counts.agg(F.max("month_start")).scalar()
-    grid = (counts.select("area_id").distinct()
-            .select("area_id", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month_start")))
-    return (grid.join(counts, ["area_id", "month_start"], "left")
-            .select("area_id", "month_start", F.coalesce("incident_count", F.lit(0)).cast("bigint").alias("incident_count")))
+    months = counts.groupBy("area_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_start", "incident_count"))).alias("by_month"),
+        F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    everywhere = Window.partitionBy(F.lit(0))
+    span = months.select("area_id", "by_month", F.sequence(
+        F.min("lo").over(everywhere), F.max("hi").over(everywhere), F.expr("INTERVAL 1 MONTH")).alias("span"))
+    grid = span.select("area_id", "by_month", F.explode("span").alias("month_start"))
+    return grid.select("area_id", "month_start", F.coalesce(
+        F.try_element_at("by_month", "month_start"), F.lit(0)).cast("bigint").alias("incident_count"))
 
 
 def monthly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,8 @@ def year_over_year_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly counts per precinct with the previous year's count and percent change."""
     df = typed(spark, data_dir).where(F.col("reported_at").isNotNull() & F.col("area_id").isNotNull())
     counts = df.groupBy("area_id", F.year("reported_at").alias("year")).agg(F.count(F.lit(1)).alias("incident_count"))
-    prev = counts.select("area_id", (F.col("year") + 1).alias("year"), F.col("incident_count").alias("previous_count"))
-    out = counts.join(prev, ["area_id", "year"], "left")
+    last_year = Window.partitionBy("area_id").orderBy("year").rangeBetween(-1, -1)
+    out = counts.withColumn("previous_count", F.first("incident_count").over(last_year))
     return out.select(
         "area_id", F.col("year").cast("int"), "incident_count", "previous_count",
         (F.lit(100.0) * (F.col("incident_count") - F.col("previous_count")) / F.col("previous_count")).alias("change_pct"),

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +11,8 @@ from blotter.functions.labels import is_firearm, weapon_class
 from blotter.operators.dedup import asc_nulls_last, keep_first
 from blotter.operators.ranking import rank_within
 from blotter.plans.common import TYPED_INCIDENTS_SQL, located, typed
-from blotter.sources.typed import TYPED_COLUMNS
+from blotter.sources.tables import EXTRACTS, RAW_INCIDENT_COLUMNS, RAW_INCIDENT_SCHEMA, table_path
+from blotter.sources.typed import TYPED_COLUMNS, type_incidents
 
 
 def top_premises_per_area(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -55,7 +57,7 @@ def firearm_share_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
     df = typed(spark, data_dir).where(
         F.col("incident_id").isNotNull() & F.col("area_id").isNotNull() & F.col("reported_at").isNotNull())
     order = [F.col("reported_at"), F.col("area_id")] + asc_nulls_last("weapon_code")
-    one = keep_first(df, ["incident_id"], order)
+    one = keep_first(df.select("incident_id", "reported_at", "area_id", "weapon_code"), ["incident_id"], order)
     out = (one.groupBy("area_id", F.year("reported_at").cast("int").alias("year"))
            .agg(F.count(F.lit(1)).alias("incidents"),
                 F.count_if(is_firearm(F.col("weapon_code"))).alias("firearm_incidents")))
@@ -87,56 +89,32 @@ def hotspot_grid_cells(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
                       F.row_number().over(w).cast("int").alias("cell_rank"))
 
 
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with k counters (Misra and Gries, 1982).
+def approx_frequent_premises(spark: SparkSession, data_dir: str, support: float = 0.01,
+                             tracked: int = 100_000) -> DataFrame:
+    """Premises holding at least `support` of the rows, with approximate counts, in one bounded-memory pass.
 
-    Every estimate is at most the true count and at least the true count minus
-    this partition's rows / (k + 1); summaries add up across partitions with the
-    same bound over all rows. The partition's exact row count rides along.
-    """
-    def summarise(batches):
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            vc = pdf["premise"].value_counts()
-            rows += int(vc.sum())
-            for key, c in vc.items():
-                counts[key] = counts.get(key, 0) + int(c)
-            if len(counts) > k:
-                cut = sorted(counts.values(), reverse=True)[k]
-                counts = {key: c - cut for key, c in counts.items() if c > cut}
-        out = pd.DataFrame({"premise": list(counts), "approx_count": list(counts.values()), "is_total": False})
-        total = pd.DataFrame({"premise": [None], "approx_count": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
-
-
-def approx_frequent_premises(spark: SparkSession, data_dir: str, support: float = 0.01, k: int = 1000) -> DataFrame:
-    """Premises holding at least `support` of the rows, from mergeable bounded-size summaries.
-
-    Each partition keeps at most k counters; merged estimates undercount by at
-    most N / (k + 1). Reporting estimates of at least support * N - N / (k + 1)
-    therefore lists every premise at the support, and with k >= 2 / support no
-    premise below half of it.
+    Spark's frequent-item sketch keeps at most `tracked` counters, so an estimate is off by less than 5 in
+    `tracked` of the rows; the threshold is lowered by as much, and so misses no premise at the support.
     """
-    df = typed(spark, data_dir).where(F.col("premise").isNotNull()).select("premise")
-    summaries = df.mapInPandas(_misra_gries(k), "premise string, approx_count long, is_total boolean")
-    merged = summaries.groupBy("premise", "is_total").agg(F.sum("approx_count").alias("approx_count"))
-    n = merged.where("is_total").agg(F.sum("approx_count")).scalar()
-    threshold = n * F.lit(support) - n / F.lit(k + 1)
-    return (merged.where(~F.col("is_total") & (F.col("approx_count") >= threshold))
-            .select("premise", F.col("approx_count").cast("bigint")))
+    df = typed(spark, data_dir).where(F.col("premise").isNotNull())
+    found = df.agg(F.expr(f"approx_top_k(premise, {int(2 / support)}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    threshold = F.col("n") * (support - 5 / tracked)
+    return (found.select("n", F.inline("top")).where(F.col("count") >= threshold)
+            .select(F.col("item").alias("premise"), F.col("count").alias("approx_count")))
 
 
 def stratified_sample_by_area(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible Bernoulli sample of typed rows, each kept with `fraction`, inside every precinct.
 
-    Rows are drawn independently, so each precinct's sample is binomial with its
-    own row count; no precinct list is gathered and nothing is shuffled.
+    A row is drawn by a hash of the seed, its file and its position there, so neither the split of files
+    into tasks nor other rows matter, and only drawn rows are typed. Nothing is shuffled.
     """
-    df = typed(spark, data_dir).where(F.col("area_id").isNotNull())
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).select(*TYPED_COLUMNS)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(2 ** 32))
+    frames = [spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(table_path(data_dir, table))
+              .where(drawn < int(fraction * 2 ** 32)).select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
+              for table, source in EXTRACTS.items()]
+    sample = type_incidents(reduce(DataFrame.unionByName, frames))
+    return sample.where(F.col("area_id").isNotNull()).select(*TYPED_COLUMNS)
 
 
 TOP_PREMISES_PER_AREA_SQL = f"""WITH {TYPED_INCIDENTS_SQL},

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +12,6 @@ from blotter.sources.storage import location_key, output_path
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, read_raw_incidents
 from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
-log = logging.getLogger(__name__)
-
 
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Per extract and parsed column: present raw values, those that fail to parse, and nulls.
@@ -62,11 +58,10 @@ def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load check: row counts of the typed table; schema and a five-row preview go to the log."""
+    """Load check: row counts of the typed table; prints the schema and a five-row preview."""
     typed = type_incidents(read_raw_incidents(spark, data_dir))
-    log.info("typed incident schema:\n%s", typed.schema.treeString())
-    for row in typed.orderBy(F.col("incident_id").asc_nulls_last(), F.col("reported_at").asc_nulls_last()).take(5):
-        log.info("preview: %s", row)
+    typed.printSchema()
+    typed.limit(5).show(truncate=False)
     return typed.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count("reported_at").alias("rows_with_report_date"),
@@ -98,11 +93,14 @@ def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ids on two or more rows: copies or conflicting rows, which columns differ, which extracts.
 
-    Two grouped aggregates, both with map-side partial results: identical raw
+    Ids are counted alone first, and only rows of repeated ids go on. Then come
+    two grouped aggregates, both with map-side partial results: identical raw
     rows collapse first, then each id summarises its distinct rows. A column
     differs when its distinct rows disagree, a null counting as a value.
     """
     raw = read_raw_incidents(spark, data_dir)
+    repeated = raw.groupBy("dr_no").count().where("count > 1").select(F.col("dr_no").alias("_id"))
+    raw = raw.join(repeated, F.col("dr_no").eqNullSafe(F.col("_id")), "left_semi")
     rows = raw.groupBy(*RAW_INCIDENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.bool_or(F.col("source") == "early").alias("_early"),

@@ -1,6 +1,6 @@
 """Station reports: distance to the assigned and to the nearest station, per year and division.
 
-Stations are a small, size-checked lookup; joins to it are broadcast by
+Stations are a small, fixed lookup; joins to it are broadcast by
 default (any strategy can be requested). Distances are WGS-84 geodesics.
 Deduplication picks one row per report id through a partial-then-final
 aggregate, which stays balanced when one id repeats very often.
@@ -40,7 +40,8 @@ def assigned_by_year(spark: SparkSession, data_dir: str, strategy: str = "broadc
     """Firearm incidents, one per id: count and mean km to the precinct's station, per report year."""
     df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "reported_at", "area_id"))
     order = [F.col(c) for c in ("reported_at", "area_id", "weapon_code", "lat", "lon")]
-    one = keep_first(df, ["incident_id"], order).where(is_firearm(F.col("weapon_code")))
+    one = keep_first(df.select("incident_id", "reported_at", "area_id", "weapon_code", "lat", "lon"),
+                     ["incident_id"], order).where(is_firearm(F.col("weapon_code")))
     rows = join_assigned(one, stations(spark, data_dir), strategy)
     return _summary(rows, F.year("reported_at").cast("int").alias("year")).orderBy("year")
 
@@ -49,7 +50,7 @@ def assigned_by_division(spark: SparkSession, data_dir: str, strategy: str = "br
     """Incidents with any weapon, one per id: count and mean km to the assigned station, per division."""
     df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "area_id"))
     order = [f for c in ("area_id", "weapon_code", "lat", "lon", "reported_at") for f in asc_nulls_last(c)]
-    one = keep_first(df, ["incident_id"], order)
+    one = keep_first(df.select("incident_id", "area_id", "weapon_code", "lat", "lon", "reported_at"), ["incident_id"], order)
     rows = join_assigned(one, stations(spark, data_dir), strategy)
     return _summary(rows, "division").orderBy(F.desc("incident_count"), "division")
 
@@ -86,7 +87,7 @@ def nearest_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_by_division_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any-weapon incidents, one per id and one station each (smaller precinct on ties), per division."""
     df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon"))
-    one = keep_first(df, ["incident_id"], [F.col("lat"), F.col("lon"), F.col("weapon_code")])
+    one = keep_first(df.select("incident_id", "lat", "lon", "weapon_code"), ["incident_id"], [F.col("lat"), F.col("lon"), F.col("weapon_code")])
     near = nearest_sites(one, stations(spark, data_dir), ties="first")
     return _summary(near, "division").orderBy(F.desc("incident_count"), "division")
 
@@ -111,7 +112,7 @@ def assigned_vs_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assigned division: incidents, how many have a nearer other station, mean extra km."""
     df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "area_id"))
     order = [f for c in ("area_id", "weapon_code", "lat", "lon", "reported_at") for f in asc_nulls_last(c)]
-    one = keep_first(df, ["incident_id"], order)
+    one = keep_first(df.select("incident_id", "area_id", "weapon_code", "lat", "lon", "reported_at"), ["incident_id"], order)
     sites = stations(spark, data_dir)
     rows = nearest_distance(join_assigned(one, sites), sites, name="nearest_km")
     extra = F.greatest(F.col("distance_km") - F.col("nearest_km"), F.lit(0.0))
@@ -156,7 +157,7 @@ def weapon_class_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per id (smallest area, then earliest report, then weapon), per division and weapon class."""
     df = _required(typed(spark, data_dir), "incident_id", "area_id")
     order = [f for c in ("area_id", "reported_at", "weapon_code") for f in asc_nulls_last(c)]
-    one = keep_first(df, ["incident_id"], order)
+    one = keep_first(df.select("incident_id", "area_id", "reported_at", "weapon_code"), ["incident_id"], order)
     j = lookup_join(one, stations(spark, data_dir), F.col("area_id") == F.col("prec"), "inner", "broadcast")
     return (j.groupBy("division", weapon_class(F.col("weapon_code")).alias("weapon_class"))
             .agg(F.count(F.lit(1)).alias("incident_count")))
@@ -165,6 +166,7 @@ def weapon_class_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_offences_per_division(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The n most frequent offence codes per assigned division, one row per report id (latest report)."""
     df = _required(typed(spark, data_dir, carry=("crm_cd", "crm_cd_desc")), "area_id", "crm_cd")
+    df = df.select("incident_id", "reported_at", "area_id", "crm_cd", "crm_cd_desc")
     one = keep_first(df, ["incident_id"], latest_nulls_last("reported_at") + [F.col("crm_cd")])
     j = lookup_join(one, stations(spark, data_dir), F.col("area_id") == F.col("prec"), "inner", "broadcast")
     counts = (j.groupBy("division", "crm_cd")
@@ -195,8 +197,9 @@ def area_name_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _required(typed(spark, data_dir, carry=("area_name",)), "area_id")
     counts = df.groupBy("area_id", "area_name").agg(F.count(F.lit(1)).alias("row_count"))
     j = lookup_join(counts, stations(spark, data_dir), F.col("area_id") == F.col("prec"), "left", "broadcast")
+    white = F.lit(" \t\n\x0b\f\r")
     same = F.when(F.col("area_name").isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.coalesce(F.upper(F.trim("area_name")) == F.upper(F.trim("division")), F.lit(False)))
+        F.coalesce(F.upper(F.btrim("area_name", white)) == F.upper(F.btrim("division", white)), F.lit(False)))
     return j.select("area_id", "area_name", "row_count", "division", same.alias("matches_ignoring_case"))
 
 

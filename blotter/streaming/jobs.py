@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,22 +20,53 @@ from blotter.sources.typed import TYPED_COLUMNS, type_incidents
 
 
 def extract_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw rows of every extract location as one stream, matched by name, with `source`."""
+    """Raw rows of every extract location (a file, or a folder of them) as one stream, matched by name, with `source`.
+
+    A file counts when it arrives, whatever date it carries.
+    """
     frames = []
     for source, path in paths.items():
-        reader = spark.readStream.schema(RAW_INCIDENT_SCHEMA)
+        reader = spark.readStream.schema(RAW_INCIDENT_SCHEMA).option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        if path.rstrip("/").endswith(".parquet"):
-            # A single file: watch its folder, restricted to that file name.
-            folder, name = posixpath.split(path.rstrip("/"))
+        files = _files(spark, {source: path}).select("path").take(2)
+        if len(files) == 1 and posixpath.basename(files[0][0]) == posixpath.basename(path.rstrip("/")):
+            # A stream watches folders: take this one's parent, restricted to the file's name.
+            path, name = posixpath.split(path.rstrip("/"))
             reader = reader.option("pathGlobFilter", name)
-            path = folder
         frames.append(reader.parquet(path).select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Path, length and date of every file, without reading any."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths.values()))
+            .select("path", "length", "modificationTime"))
+
+
+def current_state(spark: SparkSession, base: str, paths: dict[str, str]) -> str:
+    """The folder for a job's table and checkpoint under `base`.
+
+    A stream takes each file name once. When a file that was taken has a new length or date, what it added
+    can't be withdrawn, so the job starts over in a new folder and takes all files again.
+    """
+    now = _files(spark, paths)
+    record = base + "/files"
+    try:
+        known = spark.read.parquet(record)
+    except AnalysisException:  # the first run
+        now.withColumn("start", F.lit(0)).write.parquet(record)
+        return base + "/start-0"
+    start = known.agg(F.max("start")).first()[0] or 0
+    known = known.where(F.col("start") == start)
+    replaced = known.alias("k").join(now.alias("n"), "path").where(
+        "k.length != n.length or k.modificationTime != n.modificationTime")
+    if replaced.isEmpty():
+        now = now.join(known, "path", "left_anti")
+    else:
+        start += 1
+    now.withColumn("start", F.lit(start)).write.mode("append").parquet(record)
+    return f"{base}/start-{start}"
 
 
 def extract_paths(data_dir: str) -> dict[str, str]:
@@ -58,8 +91,9 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def _paths(spark: SparkSession, name: str, base: str | None, data_dir: str = "") -> tuple[str, str]:
+def _paths(spark: SparkSession, name: str, base: str | None, data_dir: str) -> tuple[str, str]:
     base = base or output_path(spark, "streams", name, location_key(data_dir))
+    base = current_state(spark, base, extract_paths(data_dir))
     return base + "/table", base + "/checkpoint"
 
 

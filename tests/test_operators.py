@@ -76,9 +76,13 @@ def test_join_strategies_give_same_rows_and_plans(spark):
         lookup_join(left, right, "k", "inner", "fastest")
 
 
-def test_bounded_strategy_falls_back(spark):
+def test_requested_broadcast_is_kept_at_any_size(spark):
     left = spark.createDataFrame([(1, 1)], "id int, k int")
-    right = spark.createDataFrame([(k, k) for k in range(10)], "k int, v int")
-    j = lookup_join(left, right, "k", "inner", "broadcast", max_right_rows=5)
-    assert "SortMergeJoin" in j._jdf.queryExecution().sparkPlan().toString()
-    assert j.count() == 1
+    right = spark.range(2_000_000).selectExpr("cast(id as int) as k", "id as v")
+    j = lookup_join(left, right, "k", "inner", "broadcast")
+    assert "BroadcastHashJoin" in j._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_nearly_opposite_points_have_a_distance():
+    from blotter.functions.geodesic import vincenty_km
+    assert 19_900 < float(vincenty_km(0.0, 0.0, 0.3, 179.7)) < 20_010

@@ -1,5 +1,7 @@
 """Streaming jobs end equal to their batch counterparts, and a restart adds nothing."""
 
+import os
+import shutil
 import tempfile
 
 from oracle import assert_same_rows
@@ -30,3 +32,25 @@ def test_first_report_per_id_keeps_one_row_per_id(spark, sf_small):
     got = jobs.stream_first_report_per_id(spark, sf_small, base=base)
     assert got.count() == got.select("incident_id").distinct().count() == \
         periods.typed(spark, sf_small).select("incident_id").distinct().count()
+
+
+def test_late_and_replaced_files_in_folders_all_count(spark, sf_small):
+    """Tables as folders of part files: a file dated long ago is taken, and a replaced one counts with its new rows."""
+    data, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    sizes = {}
+    for table in ("crimes_early", "crimes_recent"):
+        os.mkdir(os.path.join(data, table + ".parquet"))
+        shutil.copyfile(os.path.join(sf_small, table + ".parquet"), os.path.join(data, table + ".parquet", "a.parquet"))
+        sizes[table] = spark.read.parquet(os.path.join(data, table + ".parquet")).count()
+
+    def loaded():
+        rows = jobs.incident_incremental_load(spark, data, base=base).collect()
+        return {r.source: r.row_count for r in rows}
+
+    assert loaded() == {"early": sizes["crimes_early"], "recent": sizes["crimes_recent"]}
+    late = os.path.join(data, "crimes_early.parquet", "b.parquet")
+    shutil.copyfile(os.path.join(sf_small, "crimes_early.parquet"), late)
+    os.utime(late, (1_000_000_000, 1_000_000_000))
+    assert loaded() == {"early": 2 * sizes["crimes_early"], "recent": sizes["crimes_recent"]}
+    shutil.copyfile(os.path.join(sf_small, "crimes_recent.parquet"), late)
+    assert loaded() == {"early": sizes["crimes_early"] + sizes["crimes_recent"], "recent": sizes["crimes_recent"]}
