@@ -179,13 +179,14 @@ def test_repeated_phrases_and_proven_cutoffs(docs, rows, spark):
     assert quality.drop_low_quality(made, labels.filter("doc_id % 10 = 0")).count() == 3_100  # too few labels to prove anything
 
 
-def test_language_model_beats_words_and_sums_to_one(spark, docs, rows):
+def test_language_model_nears_entropy_and_sums_to_one(spark, docs, rows):
     rng = random.Random(1)
-    parts = ["sto", "riv", "clo", "ment", "tion", "ker", "ba", "lu"]  # 4,096 words: many occur in held-out texts only
+    parts = ["sto", "riv", "clo", "ment", "tion", "ker", "ba", "lu"]  # 12 bits a word
     made = [(i, " ".join("".join(rng.choices(parts, k=4)) for _ in range(80)), i % 5 == 0) for i in range(150)] + [(900, None, True), (901, "", False)]
     got = context_tree.scored(spark.createDataFrame(made, "doc_id long, text string, held_out boolean")).collect()
     held = [r for r in got if r.held_out and r.n_tokens > 1]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held) and all(r.score < 0 for r in got)
+    bits_per_word = -sum(r.score for r in held) / math.log10(2) / (80 * len(held))
+    assert 12 <= bits_per_word < 12 * 4 / 3 and all(r.score < 0 for r in got)
     seen = collections.Counter(w for _, t, h in made if not h for w in [*(t or "").split(), ""])
     size = sum(seen.values()) + len(seen) + 1
     for row in got:
