@@ -11,6 +11,7 @@ one undecided document per source; a reduction tree pairs those in turn.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ SHARE = 1.5
 MOST_COPIES = 2
 BUCKET_ROWS = 4_096
 FAN_IN = 256
-UNITS = "unit long, source_no long, bucket long, size long, share double, draw double"
+UNITS = "unit long, source_no long, bucket long, size long, share double, tag long"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -67,33 +68,35 @@ def trade(first: list, second: list, draw: float) -> None:
         second[1] = 1.0 if loss == (1 - other_share) * other_size else other_share + loss / other_size
 
 
-def _round_buckets(last: bool):
+def _round_buckets(last: bool, seed: str):
     """Trade within each run of rows of one bucket and source; the undecided row is rounded at random if `last`."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, open_row = None, None
+        group, open_row, draws = None, None, random.Random()
+
+        def closed(row: list) -> list:
+            return [*row[:4], float(draws.random() < row[4]), row[5]] if last else row
+
         for batch in batches:
             done = []
-            for unit, source_no, bucket, size, share, draw in zip(*(c.to_pylist() for c in batch.columns)):
+            for unit, source_no, bucket, size, share, tag in zip(*(c.to_pylist() for c in batch.columns)):
                 if (source_no, bucket) != group:
                     if open_row:
-                        done.append(open_row)
-                    group, open_row = (source_no, bucket), None
-                row = [unit, source_no, bucket, size, share, draw]
+                        done.append(closed(open_row))
+                    group, open_row, draws = (source_no, bucket), None, random.Random(f"{seed}/{source_no}/{bucket}")
+                row = [unit, source_no, bucket, size, share, tag]
                 if open_row:
                     pair = [[open_row[3], open_row[4]], [size, share]]
-                    trade(*pair, draw)
+                    trade(*pair, draws.random())
                     open_row[4], row[4] = pair[0][1], pair[1][1]
                 rows = [open_row, row] if open_row else [row]
                 done += [r for r in rows if r[4] in (0.0, 1.0)]
                 open_row = next((r for r in rows if 0.0 < r[4] < 1.0), None)
-            yield settle(done, batch.schema)
+            yield as_batch(done, batch.schema)
         if open_row:
-            yield settle([open_row], batch.schema)
+            yield as_batch([closed(open_row)], batch.schema)
 
-    def settle(rows: list, schema: pa.Schema) -> pa.RecordBatch:
-        if last:
-            rows = [[*r[:4], r[4] if r[4] in (0.0, 1.0) else float(r[5] < r[4]), r[5]] for r in rows]
+    def as_batch(rows: list, schema: pa.Schema) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
 
@@ -103,19 +106,20 @@ def _round_buckets(last: bool):
 def round_shares(units: DataFrame, rows: int, seed: int = 42) -> DataFrame:
     """Whole copies (0 or 1) for units with a fractional `share`, each source's sum of size * share kept.
 
-    `rows` is the number of units and sets the depth of the reduction tree. Large documents trade
-    first, so a small one is left over: a source misses its target by less than that one document.
+    Units have a `tag`, which alone decides between units of equal size, so that the outcome does not depend
+    on how rows are spread over files and tasks. `rows` is the number of units and sets the depth of the
+    reduction tree. Large documents trade first, so a small one is left over: a source misses its target by
+    less than that one document.
     """
     buckets = max(1, -(-rows // BUCKET_ROWS))
-    left = units.withColumn("bucket", F.pmod(F.xxhash64("unit", F.lit(seed)), F.lit(buckets)))
+    left = units.withColumn("bucket", F.pmod(F.xxhash64("tag", F.lit(seed)), F.lit(buckets)))
     settled = None
     for level in range(64):
         last = buckets == 1
-        draw = F.pmod(F.xxhash64("unit", F.lit(seed), F.lit(level)), F.lit(2 ** 52)) / F.lit(float(2 ** 52))
-        dealt = (left.withColumn("draw", draw).select("unit", "source_no", "bucket", "size", "share", "draw")
+        dealt = (left.select("unit", "source_no", "bucket", "size", "share", "tag")
                  .repartition("bucket", "source_no")
-                 .sortWithinPartitions("bucket", "source_no", F.desc("size"), "draw", "unit"))
-        result = stored(dealt.mapInArrow(_round_buckets(last), UNITS), "mixing")
+                 .sortWithinPartitions("bucket", "source_no", F.desc("size"), "tag"))
+        result = stored(dealt.mapInArrow(_round_buckets(last, f"{seed}/{level}"), UNITS), "mixing")
         whole = result.filter("share in (0.0, 1.0)").select("unit", "share")
         settled = whole if settled is None else settled.union(whole)
         if last:
@@ -124,21 +128,23 @@ def round_shares(units: DataFrame, rows: int, seed: int = 42) -> DataFrame:
         buckets = -(-buckets // FAN_IN)
 
 
-def mix(rows: DataFrame, size: str = "size", source: str = "source", weights: tuple[int, ...] = WEIGHTS,
-        share: float = SHARE, seed: int = 42) -> DataFrame:
+def mix(rows: DataFrame, size: str = "size", source: str = "source", key: str = "doc_id",
+        weights: tuple[int, ...] = WEIGHTS, share: float = SHARE, seed: int = 42) -> DataFrame:
     """The struct `row_` of every input row with source_size, target, and the whole number of `copies` that the mix takes.
 
-    Reruns over the same stored rows agree. Null sources form a source of their own; repeated rows are
-    decided one by one; rows of size 0 add nothing to the mix and keep one copy; an empty table stays empty.
+    Reruns agree, however the rows are spread over files: the draws depend on `key` and size alone. Null sources
+    form a source of their own; repeated rows are decided one by one; rows of size 0 add nothing to the mix and
+    keep one copy; an empty table stays empty.
     """
     packed = stored(texts.packed(rows).withColumn("unit", F.monotonically_increasing_id()), "mixing-rows")
-    sizes = packed.select("unit", F.col(f"row_.`{source}`").alias("source"), F.col(f"row_.`{size}`").alias("size"))
+    sizes = packed.select("unit", F.col(f"row_.`{source}`").alias("source"), F.col(f"row_.`{size}`").alias("size"),
+                          F.xxhash64(f"row_.`{key}`", f"row_.`{size}`").alias("tag"))
     targets = stored(source_targets(sizes, weights, share), "mixing-targets")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     rated = sizes.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
-        "unit", "source_no", "source_size", "target", "size",
+        "unit", "source_no", "source_size", "target", "size", "tag",
         F.floor(rate).alias("base"), (rate - F.floor(rate)).alias("share"))
-    open_units = rated.filter("share > 0").select("unit", "source_no", "size", "share")
+    open_units = rated.filter("share > 0").select("unit", "source_no", "size", "share", "tag")
     extra = round_shares(open_units, packed.count(), seed)
     decided = rated.drop("share").join(extra, "unit", "left").select(
         "unit", "source_size", "target", (F.col("base") + F.coalesce("share", F.lit(0.0))).cast("long").alias("copies"))
@@ -147,7 +153,7 @@ def mix(rows: DataFrame, size: str = "size", source: str = "source", weights: tu
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The training mix itself: every document as often as the mix takes it, with the input's columns."""
-    sized = texts.packed(docs, "doc").select("doc", F.col("doc.source").alias("source"),
+    sized = texts.packed(docs, "doc").select("doc", "doc.doc_id", "doc.source",
                                              texts.count_of(F.col("doc.text"), texts.SPACED_WORD).alias("size"))
     taken = mix(sized).filter("copies > 0").select(
         "row_.doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))

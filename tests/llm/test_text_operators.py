@@ -48,9 +48,9 @@ def none(spark):
 def test_mix_keeps_source_totals_and_reruns_agree(spark):
     sizes = [(i, f"s{i % 4}" if i % 4 else None, i % 90) for i in range(20_000)]
     sized = spark.createDataFrame(sizes, "doc_id long, source string, size long").coalesce(3)
-    taken = lambda: {r.row_.doc_id: (r.copies, r.target, r.row_.source) for r in mixing.mix(sized).collect()}
-    first = taken()
-    assert first == taken() and len(first) == len(sizes)
+    taken = lambda rows: {r.row_.doc_id: (r.copies, r.target, r.row_.source) for r in mixing.mix(rows).collect()}
+    first = taken(sized)
+    assert first == taken(sized.repartition(7)) and len(first) == len(sizes)
     total, targets, words = sum(s for _, _, s in sizes), {}, collections.Counter()
     for doc_id, source, size in sizes:
         copies, targets[source], _ = first[doc_id]
