@@ -43,14 +43,16 @@ def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str |
     return parse_failures(raw)
 
 
-def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Type both extracts (matched by name, every row kept) and write the table partitioned by report year.
 
+    `fmt` is the extracts' format, 'parquet' or 'csv' (headed, columns in any order).
+
     The parse-failure counts are written beside the table. Returns the typed
     table as read back from storage.
     """
     out_dir = out_dir or output_path(spark, "typed_incidents", location_key(data_dir))
-    raw = read_raw_incidents(spark, data_dir)
+    raw = read_raw_incidents(spark, data_dir, fmt=fmt)
     typed = type_incidents(raw).withColumn("report_year", F.year("reported_at"))
     typed.write.mode("overwrite").partitionBy("report_year").parquet(out_dir)
     parse_failures(raw).write.mode("overwrite").parquet(out_dir + "_parse_failures")

@@ -8,6 +8,7 @@ any union; nothing depends on position.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,46 +41,57 @@ STATIONS_SCHEMA = T.StructType([
 ])
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
+def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read one table with a declared schema; columns are matched by name."""
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A headed CSV file, or a folder of files with one header, with the columns of `schema`.
 
+    Columns are found by the header's names, in any order and beside any others. Case, outer spaces and
+    punctuation don't count: `"AREA "` is `area` and `Part 1-2` is `part_1_2`. Cells that don't fit a column's
+    type become null.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    named = {re.sub(r"[^a-z0-9]+", "_", c.strip().lower()).strip("_"): c for c in raw.columns}
+    missing = [c for c in schema.names if c not in named]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}; its header names {', '.join(raw.columns)}")
+    return raw.select(*(raw[f"`{named[f.name]}`"].try_cast(f.dataType).alias(f.name) for f in schema))
 
-def read_extract(spark: SparkSession, path: str, source: str, fmt: str = "parquet") -> DataFrame:
-    """One raw incident extract as text columns in canonical order plus its `source` label.
 
-    `fmt` is 'parquet' or 'csv' (headed CSV, read with the declared string schema
-    after matching the header by name).
-    """
-    if fmt == "csv":
-        raw = (spark.read.option("header", True).option("enforceSchema", False)
-               .schema(RAW_INCIDENT_SCHEMA).csv(path))
-    else:
-        raw = spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(path)
-    return raw.select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
+def read_file(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """One table from `path`, matched by column name; `fmt` is 'parquet' or 'csv'."""
+    return read_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    return read_file(spark, table_path(data_dir, name, fmt), schema, fmt)
+
+
+def read_extract(spark: SparkSession, path: str, source: str, fmt: str = "parquet") -> DataFrame:
+    """One raw incident extract as text columns in canonical order plus its `source` label."""
+    return read_file(spark, path, RAW_INCIDENT_SCHEMA, fmt).select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
 
 
-def read_raw_incidents(spark: SparkSession, data_dir: str, extracts: dict[str, str] | None = None) -> DataFrame:
+def read_raw_incidents(spark: SparkSession, data_dir: str, extracts: dict[str, str] | None = None,
+                       fmt: str = "parquet") -> DataFrame:
     """Both raw incident extracts combined by column name, every row kept."""
     extracts = extracts or EXTRACTS
-    frames = [read_extract(spark, table_path(data_dir, t), s) for t, s in extracts.items()]
+    frames = [read_extract(spark, table_path(data_dir, t, fmt), s, fmt) for t, s in extracts.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def read_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "geocodes", GEOCODES_SCHEMA)
+def read_geocodes(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "geocodes", GEOCODES_SCHEMA, fmt)
 
 
-def read_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "income_2015", INCOME_SCHEMA)
+def read_income(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "income_2015", INCOME_SCHEMA, fmt)
 
 
-def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "stations", STATIONS_SCHEMA)
+def read_stations(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, data_dir, "stations", STATIONS_SCHEMA, fmt)
