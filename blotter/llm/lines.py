@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import texts
+from blotter.sources.storage import stored
 
 LEAST_CHARS = 20
 LEAST_DOCUMENTS = 3
@@ -25,13 +26,13 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     in all its places. Lines shorter than `least_chars` stay. Null and empty texts are one empty line. Rows that
     repeat a doc_id count as one document; rows without one count as one more, ranked below all others.
 
-    Only hashes are exploded and shuffled, and counted in each task first, so that a line found in a third of
-    all documents costs no task more than others.
+    Only hashes are exploded and shuffled. They are stored, as counting and removal both need them. Counting
+    starts within each task, so that a line found in a third of all documents costs no task more than others.
     """
     line = F.split(F.coalesce("row_.text", F.lit("")), "\n")
     packed = texts.packed(docs).select("row_", F.struct("row_.doc_id").alias("doc"), line.alias("lines"))
     hashes = F.array_distinct(F.transform("lines", lambda x: line_hash(x, least_chars)))
-    exploded = packed.select("doc", F.explode(hashes).alias("hash")).filter("hash is not null")
+    exploded = stored(packed.select("doc", F.explode(hashes).alias("hash")).filter("hash is not null"), "line-hashes")
     shared = (exploded.groupBy("hash", "doc").agg(F.lit(1).alias("one"))
               .groupBy("hash").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
               .filter(F.col("n") >= least_documents).select("hash", "keeper"))
