@@ -30,9 +30,9 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     starts within each task, so that a line found in a third of all documents costs no task more than others.
     """
     line = F.split(F.coalesce("row_.text", F.lit("")), "\n")
-    packed = texts.packed(docs).select("row_", F.struct("row_.doc_id").alias("doc"), line.alias("lines"))
+    packed = texts.packed(docs).select("row_", F.struct("row_.doc_id").alias("doc"))
     hashes = F.array_distinct(F.transform("lines", lambda x: line_hash(x, least_chars)))
-    exploded = stored(packed.select("doc", F.explode(hashes).alias("hash")).filter("hash is not null"), "line-hashes")
+    exploded = stored(packed.withColumn("lines", line).select("doc", F.explode(hashes).alias("hash")).filter("hash is not null"), "line-hashes")
     shared = (exploded.groupBy("hash", "doc").agg(F.lit(1).alias("one"))
               .groupBy("hash").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
               .filter(F.col("n") >= least_documents).select("hash", "keeper"))
@@ -40,7 +40,8 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
                .groupBy("doc").agg(F.collect_set("hash").alias("drop")))
     kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(F.filter(
         "lines", lambda x: ~F.coalesce(F.array_contains("drop", line_hash(x, least_chars)), F.lit(False))))
-    return packed.join(dropped, "doc", "left").select("row_", "lines", kept.alias("kept"))
+    # Texts are split after the join, which so moves each of them once.
+    return packed.join(dropped, "doc", "left").withColumn("lines", line).select("row_", "lines", kept.alias("kept"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
