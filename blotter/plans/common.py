@@ -15,8 +15,10 @@ from blotter.sources.tables import read_geocodes, read_income, read_stations
 from blotter.sources.typed import typed_incidents
 
 
-def typed(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    return typed_incidents(spark, data_dir, carry)
+def typed(spark: SparkSession, data_dir: str, carry: tuple[str, ...] = (),
+          incidents: DataFrame | None = None) -> DataFrame:
+    """`incidents`, a typed table that is already stored, or else both extracts, typed as they are read."""
+    return typed_incidents(spark, data_dir, carry) if incidents is None else incidents
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:

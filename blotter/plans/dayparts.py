@@ -28,9 +28,9 @@ def daypart_counts(df: DataFrame, premise: str | None = STREET, require_id: bool
             .agg(F.count(F.lit(1)).alias("incident_count")))
 
 
-def street_dayparts(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_dayparts(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Street incidents per part of the day of occurrence, most first."""
-    return daypart_counts(typed(spark, data_dir)).orderBy(F.desc("incident_count"), "time_period")
+    return daypart_counts(typed(spark, data_dir, incidents=incidents)).orderBy(F.desc("incident_count"), "time_period")
 
 
 def street_dayparts_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.plans import dayparts, income, periods, stations
-from blotter.sources.storage import location_key, output_path
+from blotter.plans import dayparts, income, periods, quality, stations
+from blotter.sources.storage import location_key, output_path, write_version
+from blotter.sources.tables import read_raw_incidents
 
 # The eight standard reports, by output folder name.
 STANDARD_REPORTS = {
@@ -24,23 +25,25 @@ STANDARD_REPORTS = {
 }
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write a report sorted by all its columns (a total order readers can rely on), replacing any earlier copy."""
-    df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]).write.mode("overwrite").format(fmt).save(path)
+def write_report(df: DataFrame, folder: str) -> str:
+    """Write a report, sorted by all its columns (a total order readers can rely on), as the folder's latest version."""
+    return write_version(df.orderBy(*[F.col(c).asc_nulls_last() for c in df.columns]), folder)
 
 
 def reports_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    run_date: dt.date | None = None) -> DataFrame:
     """Write each standard report to `<out_dir>/run_date=<date>/<report>`; rows written per report.
 
-    Re-running on the same date overwrites that date's folders.
+    The extracts are typed and stored once, and all reports read that table. Running again on the same date adds
+    a version that takes the place of the earlier one (see `storage.latest_version`).
     """
     run_date = run_date or dt.date.today()
     out_dir = out_dir or output_path(spark, "reports", location_key(data_dir))
+    incidents = quality.store_typed(read_raw_incidents(spark, data_dir), posixpath.join(out_dir, "typed_incidents"))
     rows = []
     for name, build in STANDARD_REPORTS.items():
-        path = posixpath.join(out_dir, f"run_date={run_date.isoformat()}", name)
-        write_report(build(spark, data_dir), path)
+        report = build(spark, data_dir, incidents=incidents)
+        path = write_report(report, posixpath.join(out_dir, f"run_date={run_date.isoformat()}", name))
         rows.append(spark.read.parquet(path).agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count")))
     out = rows[0]
     for r in rows[1:]:

@@ -52,10 +52,16 @@ def descent_in_zips(incidents: DataFrame, lookup: DataFrame, chosen_zips: DataFr
 
 
 def descent_by_income_extremes(spark: SparkSession, data_dir: str, year: int = 2015, k: int = 3,
-                               strategy: str = "auto") -> DataFrame:
-    """Descent of one year's older-extract incidents located in the k richest and k poorest ZIPs."""
-    inc = typed_incidents(spark, data_dir, extracts={"crimes_early": "early"})
-    inc = inc.where((F.year("reported_at") == year) & F.col("descent_code").isNotNull())
+                               strategy: str = "auto", incidents: DataFrame | None = None) -> DataFrame:
+    """Descent of one year's older-extract incidents located in the k richest and k poorest ZIPs.
+
+    From a stored typed table (`incidents`), only the partition of that report year is read.
+    """
+    if incidents is None:
+        inc = typed_incidents(spark, data_dir, extracts={"crimes_early": "early"}).where(F.year("reported_at") == year)
+    else:
+        inc = incidents.where((F.col("report_year") == year) & (F.col("source") == "early"))
+    inc = inc.where(F.col("descent_code").isNotNull())
     chosen = income_extremes(incomes(spark, data_dir), k)
     out = descent_in_zips(inc, zip_lookup(spark, data_dir), chosen, strategy)
     return out.orderBy(F.desc("incident_count"), "descent")

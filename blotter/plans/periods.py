@@ -30,14 +30,14 @@ def ranked_months(df: DataFrame, ts: str = "reported_at", n: int | None = 3, dis
                          F.col("month_rank").cast("int"))
 
 
-def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_months(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Three busiest report months of each year, repeated rows counted, ties kept."""
-    return ranked_months(typed(spark, data_dir), n=3)
+    return ranked_months(typed(spark, data_dir, incidents=incidents), n=3)
 
 
-def top_months_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_months_distinct(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Three busiest report months per year counting distinct (id, report date) pairs."""
-    return ranked_months(typed(spark, data_dir), n=3, distinct=True)
+    return ranked_months(typed(spark, data_dir, incidents=incidents), n=3, distinct=True)
 
 
 def monthly_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import us_timestamp
 from blotter.operators.dedup import asc_nulls_last, latest_nulls_last
 from blotter.plans.common import RAW_INCIDENTS_SQL, TYPED_INCIDENTS_SQL
-from blotter.sources.storage import location_key, output_path
+from blotter.sources.storage import location_key, output_path, write_version
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, read_raw_incidents
 from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
@@ -39,10 +39,16 @@ def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str |
     """Parse failures per extract and column; rows without a report date go to a quarantine table."""
     raw = read_raw_incidents(spark, data_dir)
     quarantine_dir = quarantine_dir or output_path(spark, "quarantine", "no_report_date", location_key(data_dir))
-    raw.where(us_timestamp("date_rptd").isNull()).write.mode("overwrite").parquet(quarantine_dir)
+    write_version(raw.where(us_timestamp("date_rptd").isNull()), quarantine_dir)
     return parse_failures(raw)
 
 
+def store_typed(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Type raw rows, write them partitioned by `report_year`, and return the table as read back from storage."""
+    typed = type_incidents(raw).withColumn("report_year", F.year("reported_at"))
+    return raw.sparkSession.read.parquet(write_version(typed, out_dir, ["report_year"]))
+
+
 def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Type both extracts (matched by name, every row kept) and write the table partitioned by report year.
 
@@ -53,10 +59,9 @@ def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or output_path(spark, "typed_incidents", location_key(data_dir))
     raw = read_raw_incidents(spark, data_dir, fmt=fmt)
-    typed = type_incidents(raw).withColumn("report_year", F.year("reported_at"))
-    typed.write.mode("overwrite").partitionBy("report_year").parquet(out_dir)
-    parse_failures(raw).write.mode("overwrite").parquet(out_dir + "_parse_failures")
-    return spark.read.parquet(out_dir).select(*TYPED_COLUMNS)
+    typed = store_typed(raw, out_dir)
+    write_version(parse_failures(raw), out_dir + "_parse_failures")
+    return typed.select(*TYPED_COLUMNS)
 
 
 def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,8 +155,8 @@ def merge_current(existing: DataFrame, arriving_typed: DataFrame) -> DataFrame:
 def incident_current_by_id(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the one-row-per-id current table built from both extracts."""
     out_dir = out_dir or output_path(spark, "incident_current", location_key(data_dir))
-    current_rows(type_incidents(read_raw_incidents(spark, data_dir))).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    current = current_rows(type_incidents(read_raw_incidents(spark, data_dir)))
+    return spark.read.parquet(write_version(current, out_dir))
 
 
 INCIDENT_INGEST_SQL = f"WITH {TYPED_INCIDENTS_SQL} SELECT {', '.join(TYPED_COLUMNS)} FROM typed"

@@ -36,9 +36,10 @@ def _summary(df: DataFrame, key, avg_name: str = "average_distance_km") -> DataF
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("incident_count"), F.avg("distance_km").alias(avg_name))
 
 
-def assigned_by_year(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
+def assigned_by_year(spark: SparkSession, data_dir: str, strategy: str = "broadcast",
+                     incidents: DataFrame | None = None) -> DataFrame:
     """Firearm incidents, one per id: count and mean km to the precinct's station, per report year."""
-    df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "reported_at", "area_id"))
+    df = located(_required(typed(spark, data_dir, incidents=incidents), "incident_id", "weapon_code", "lat", "lon", "reported_at", "area_id"))
     order = [F.col(c) for c in ("reported_at", "area_id", "weapon_code", "lat", "lon")]
     one = keep_first(df.select("incident_id", "reported_at", "area_id", "weapon_code", "lat", "lon"),
                      ["incident_id"], order).where(is_firearm(F.col("weapon_code")))
@@ -46,18 +47,19 @@ def assigned_by_year(spark: SparkSession, data_dir: str, strategy: str = "broadc
     return _summary(rows, F.year("reported_at").cast("int").alias("year")).orderBy("year")
 
 
-def assigned_by_division(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
+def assigned_by_division(spark: SparkSession, data_dir: str, strategy: str = "broadcast",
+                         incidents: DataFrame | None = None) -> DataFrame:
     """Incidents with any weapon, one per id: count and mean km to the assigned station, per division."""
-    df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "area_id"))
+    df = located(_required(typed(spark, data_dir, incidents=incidents), "incident_id", "weapon_code", "lat", "lon", "area_id"))
     order = [f for c in ("area_id", "weapon_code", "lat", "lon", "reported_at") for f in asc_nulls_last(c)]
     one = keep_first(df.select("incident_id", "area_id", "weapon_code", "lat", "lon", "reported_at"), ["incident_id"], order)
     rows = join_assigned(one, stations(spark, data_dir), strategy)
     return _summary(rows, "division").orderBy(F.desc("incident_count"), "division")
 
 
-def nearest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_by_year(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Firearm incidents: count and mean km to the nearest station, one per (id, year), per year."""
-    df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon", "reported_at"))
+    df = located(_required(typed(spark, data_dir, incidents=incidents), "incident_id", "weapon_code", "lat", "lon", "reported_at"))
     df = df.where(is_firearm(F.col("weapon_code")))
     d = nearest_distance(df, stations(spark, data_dir), name="distance_km")
     per_id = (d.groupBy("incident_id", F.year("reported_at").cast("int").alias("year"))
@@ -77,9 +79,9 @@ def nearest_pairs_per_id(df: DataFrame, sites: DataFrame, tol: float = TIE_TOLER
     return pairs.join(best, "incident_id").where(F.col("distance_km") <= F.col("_m") + tol).drop("_m")
 
 
-def nearest_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_by_division(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
     """Any-weapon rows: count and mean km to the nearest station per division, repeats and ties counted."""
-    df = located(_required(typed(spark, data_dir), "incident_id", "weapon_code", "lat", "lon"))
+    df = located(_required(typed(spark, data_dir, incidents=incidents), "incident_id", "weapon_code", "lat", "lon"))
     kept = nearest_pairs_per_id(df, stations(spark, data_dir))
     return _summary(kept, "division").orderBy(F.desc("incident_count"), "division")
 

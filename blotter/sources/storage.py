@@ -11,9 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,6 +46,25 @@ def location_key(path: str) -> str:
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
 
 
+def write_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> str:
+    """Write a table's new content as the latest version below `folder` and return its path.
+
+    Earlier versions stay, so running queries can finish reading them and nothing that was there is removed.
+    """
+    path = posixpath.join(folder, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
+    writer.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the version that `write_version` wrote last below `folder`."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(folder))
+    name = F.regexp_extract("path", "/(version-[0-9]+-[0-9a-f]+)/", 1)
+    return posixpath.join(folder, files.agg(F.max(name)).first()[0])
+
+
 def stored(frame: DataFrame, label: str) -> DataFrame:
     """The rows of `frame`, written once to a new folder of the shared location and read back.
 

@@ -59,7 +59,3 @@ def typed_incidents(spark: SparkSession, data_dir: str, carry: tuple[str, ...] =
                     extracts: dict[str, str] | None = None) -> DataFrame:
     """Typed incidents of the extracts (both by default), every row kept."""
     return type_incidents(read_raw_incidents(spark, data_dir, extracts or EXTRACTS), carry)
-
-
-def with_year(df: DataFrame, ts: str = "reported_at", name: str = "year") -> DataFrame:
-    return df.withColumn(name, F.year(ts))

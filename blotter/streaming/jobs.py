@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from blotter.functions.parsing import us_timestamp
 from blotter.operators.nearest import nearest_sites
 from blotter.plans.common import stations
 from blotter.plans.dayparts import daypart_counts
-from blotter.sources.storage import location_key, output_path
+from blotter.sources.storage import latest_version, location_key, output_path, write_version
 from blotter.sources.tables import EXTRACTS, RAW_INCIDENT_COLUMNS, RAW_INCIDENT_SCHEMA, table_path
 from blotter.sources.typed import TYPED_COLUMNS, type_incidents
 
@@ -85,12 +86,6 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _paths(spark: SparkSession, name: str, base: str | None, data_dir: str) -> tuple[str, str]:
     base = base or output_path(spark, "streams", name, location_key(data_dir))
     base = current_state(spark, base, extract_paths(data_dir))
@@ -112,11 +107,16 @@ def stream_typed_ingest(spark: SparkSession, data_dir: str, base: str | None = N
     return spark.read.parquet(table).select(*TYPED_COLUMNS)
 
 
-def _complete_counts(spark: SparkSession, name: str, counts: DataFrame, base: str | None, data_dir: str) -> DataFrame:
-    """Run a streaming aggregate in complete mode, overwriting its result table every batch."""
+def _complete_counts(spark: SparkSession, name: str, counts: DataFrame, base: str | None, data_dir: str,
+                     result: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Run a streaming aggregate in complete mode; every batch writes `result` of all counts as a new version."""
     table, ck = _paths(spark, name, base, data_dir)
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(table)), ck)
-    return spark.read.parquet(table)
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        write_version(result(batch), table)
+
+    _run(counts.writeStream.outputMode("complete").foreachBatch(write), ck)
+    return spark.read.parquet(latest_version(spark, table))
 
 
 def stream_monthly_counts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
@@ -212,17 +212,11 @@ def spike_alerts(daily: DataFrame, days: int = 28, factor: float = 3.0, minimum:
 
 def stream_area_spike_alerts(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Daily counts per precinct kept by the stream; alerts recomputed from them after each batch."""
-    table, ck = _paths(spark, "area_spike_alerts", base, data_dir)
     typed = type_incidents(extract_stream(spark, extract_paths(data_dir)))
     daily = (typed.where(F.col("area_id").isNotNull() & F.col("reported_at").isNotNull())
              .groupBy("area_id", F.to_date("reported_at").alias("report_date"))
              .agg(F.count(F.lit(1)).alias("incident_count")))
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        spike_alerts(batch).write.mode("overwrite").parquet(table)
-
-    _run(daily.writeStream.outputMode("complete").foreachBatch(write), ck)
-    return spark.read.parquet(table)
+    return _complete_counts(spark, "area_spike_alerts", daily, base, data_dir, spike_alerts)
 
 
 def incremental_load(spark: SparkSession, landing: dict[str, str], table: str, checkpoint: str) -> DataFrame:
