@@ -193,9 +193,56 @@ def test_language_model_nears_entropy_and_sums_to_one(spark, docs, rows):
         words = [*(dict((m[0], m[1]) for m in made)[row.doc_id] or "").split(), ""]
         assert row.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / size) for w in words))
         assert row.n_known == sum(w in seen for w in words)
-    nodes = np.array([256 * 0 + 1], np.uint64)
-    scorer = context_tree.Scorer(nodes, np.array([0.3], np.float32), np.zeros(0, np.uint64), np.zeros(0))
-    assert (10 ** scorer.gram_scores(np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1)
+    after = [int.from_bytes(context + bytes([b])) for context in (b" stor", b"xxxto", b"\xff\xfe\xfd\xfc\xfb") for b in range(256)]
+    learned = collections.Counter(int.from_bytes(t.encode()[i:i + 6]) for _, t, _ in made[:20] for i in range(len(t or "") - 5))
+    grams = spark.createDataFrame([(k, learned[k]) for k in {*learned, *after}], "key long, n long")
+    values = {r.key: r.value for r in context_tree.gram_scores(grams).collect()}
+    for at in range(0, len(after), 256):
+        assert sum(10 ** values[k] for k in after[at:at + 256]) == pytest.approx(1)
+
+
+def test_language_model_uses_every_context(spark, monkeypatch):
+    """Against a plain tree of all contexts, those seen once too, with few and with many grams left to the join."""
+    rng = random.Random(4)
+    made = [(i, " ".join("".join(rng.choices("abcé", k=3)) for _ in range(rng.randint(0, 40))), i % 4 == 0) for i in range(24)]
+    made += [(50, None, False), (51, "zz \xff never", True)]
+
+    def steps(text):
+        data = b"\0" * 5 + (text or "").encode() + b"\0"
+        for at in range(5, len(data)):
+            for i in range(8):
+                yield data[at - 5:at], (data[at] | 256) >> (8 - i), data[at] >> (7 - i) & 1
+
+    seen, longer = collections.defaultdict(lambda: [0, 0]), collections.defaultdict(set)
+    for _, text, held_out in made:
+        for context, bits, bit in () if held_out else steps(text):
+            for depth in range(6):
+                seen[context[5 - depth:], bits][bit] += 1
+                if depth:
+                    longer[context[6 - depth:], bits].add((context[5 - depth:], bits))
+    own = lambda node: sum(math.lgamma(n + 0.5) for n in seen[node]) - math.lgamma(sum(seen[node]) + 1) - math.log(math.pi)
+    weighted = {}
+    for node in sorted(seen, key=lambda x: -len(x[0])):
+        weighted[node] = own(node) if len(node[0]) == 5 else math.log(
+            (math.exp(own(node)) + math.exp(sum(weighted[x] for x in longer[node]))) / 2)
+
+    def log_p(context, bits, bit):
+        settled, rest, p = 0, 1, 0.5
+        for depth in range(6):
+            node = context[5 - depth:], bits
+            if node not in weighted:
+                break
+            estimate = (seen[node][1] + 0.5) / (sum(seen[node]) + 1)
+            stop = math.exp(own(node) - weighted[node]) / 2
+            p = settled + rest * estimate
+            settled, rest = settled + rest * stop * estimate, rest * (1 - stop)
+        return math.log10(p if bit else 1 - p)
+
+    expected = {i: sum(log_p(*step) for step in steps(text)) for i, text, _ in made}
+    frame = spark.createDataFrame(made, "doc_id long, text string, held_out boolean")
+    for common in (2 ** 22, 100):
+        monkeypatch.setattr(context_tree, "COMMON_GRAMS", common)
+        assert {r.doc_id: r.score for r in context_tree.scored(frame).collect()} == pytest.approx(expected)
 
 
 def test_classifier_finds_held_out_classes(spark):
