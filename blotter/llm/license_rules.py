@@ -2,11 +2,15 @@
 
 Patterns run over a text's words in lower case, one space between words ("2.0" is
 the two words "2 0"). Each licence has a word that every mention contains, which
-gates its patterns, and a pattern of its names.
+gates its patterns, and a pattern of its names. SPDX identifiers such as "MIT" or
+"MPL-2.0" are too short to count alone, so they count only where a tag or a phrase
+like "licensed under" announces a licence.
 """
 
 from __future__ import annotations
 
+import re
+
 # label: (word that gates the patterns, names of the licence)
 NAMES: dict[str, tuple[str, str]] = {
     "0bsd": ("bsd", "0bsd|bsd zero clause license|zero clause bsd license"),
@@ -77,12 +81,63 @@ NAMES: dict[str, tuple[str, str]] = {
     "zpl-2.1": ("zope", "zope public license(?: version)?(?: 2 [01])?"),
 }
 
-# Ways to mention a licence, from the surest: (pattern around its names, score)
-FORMS: tuple[tuple[str, float], ...] = (
-    ("spdx license identifier (?:{})", 1.0),
+# label: its SPDX identifiers, where NAMES doesn't cover them; each pattern's first word gates it
+IDENTIFIERS: dict[str, str] = {
+    "afl-3.0": "afl 3 0",
+    "agpl-3.0": "agpl 3 0(?: only| or later)?",
+    "apache-1.1": "apache 1 1",
+    "apsl-2.0": "apsl 2 0",
+    "artistic-1.0": "artistic 1 0(?: perl| cl8)?",
+    "artistic-2.0": "artistic 2 0",
+    "blueoak-1.0.0": "blueoak 1 0 0",
+    "bsl-1.0": "bsl 1 0",
+    "busl-1.1": "busl 1 1",
+    "cddl-1.0": "cddl 1 [01]",
+    "cpl-1.0": "cpl 1 0",
+    "ecl-2.0": "ecl 2 0",
+    "epl-1.0": "epl 1 0",
+    "epl-2.0": "epl 2 0",
+    "eupl-1.2": "eupl 1 [12]",
+    "gfdl": "gfdl 1 [1-3](?: no invariants| invariants)?(?: only| or later)?",
+    "gpl-1.0": "gpl 1 0(?: only| or later)?",
+    "gpl-2.0": "gpl 2 0(?: only| or later)?",
+    "gpl-3.0": "gpl 3 0(?: only| or later)?",
+    "hpnd": "hpnd",
+    "ipl-1.0": "ipl 1 0",
+    "isc": "isc",
+    "lgpl-2.0": "lgpl 2 0(?: only| or later)?",
+    "lgpl-2.1": "lgpl 2 1(?: only| or later)?",
+    "lgpl-3.0": "lgpl 3 0(?: only| or later)?",
+    "libpng": "libpng(?: 2 0)?",
+    "lppl-1.3c": "lppl 1 3c",
+    "mit": "mit",
+    "mit-0": "mit 0",
+    "mpl-1.1": "mpl 1 [01]",
+    "mpl-2.0": "mpl 2 0(?: no copyleft exception)?",
+    "ms-pl": "ms pl",
+    "ms-rl": "ms rl",
+    "ncsa": "ncsa",
+    "odbl-1.0": "odbl 1 0",
+    "odc-by-1.0": "odc by 1 0",
+    "ofl-1.1": "ofl 1 [01](?: no rfn| rfn)?",
+    "osl-3.0": "osl 3 0",
+    "pddl-1.0": "pddl 1 0",
+    "postgresql": "postgresql",
+    "psf-2.0": "psf 2 0",
+    "qpl-1.0": "qpl 1 0",
+    "sspl-1.0": "sspl 1 0",
+    "upl-1.0": "upl 1 0",
+    "zlib": "zlib",
+    "zpl-2.1": "zpl 2 [01]",
+}
+IDENTIFIER_WORDS = {label: re.match("[a-z]+", pattern)[0] for label, pattern in IDENTIFIERS.items()}
+
+# Ways to mention a licence, from the surest: (pattern around its names, score, whether identifiers count as names)
+FORMS: tuple[tuple[str, float, bool], ...] = (
+    ("spdx license identifier (?:{})", 1.0, True),
     ("(?:licensed|released|distributed|redistributed|available|published|provided|shared|covered)"
-     "(?: [^ ]+){{0,4}}? under(?: the)?(?: terms| conditions| of| the| and){{0,6}} (?:{})", 0.95),
-    ("(?:{})", 0.6),
+     "(?: [^ ]+){{0,4}}? under(?: the)?(?: terms| conditions| of| the| and){{0,6}} (?:{})", 0.95, True),
+    ("(?:{})", 0.6, False),
 )
 
 # Sentences of the licences' own texts and notices: (label, word that gates the pattern, pattern, score)
@@ -109,7 +164,8 @@ PHRASES: dict[str, tuple[str, str]] = {
     "mit": ("mit", "mit license"),
 }
 
-# One of these strings is in every text, in lower case, that any rule can match; "cc by" is tested on its own.
+# One of these strings is in every text, in lower case, that any rule can match; "cc by" and
+# identifiers after "under" are tested on their own.
 TRACES = ("licen", "bsd", "gpl", "cecill", "wtfpl", "cc0", "apache", "commons", "affero", "historical permission",
           "reserved", "public", "hereby", "redistribut", "endorse", "advertising", "warranty", "confidential",
           "permission", "mit no", "attribution")
@@ -119,6 +175,9 @@ def rules() -> list[tuple[str, str, str, float, bool]]:
     """All rules in order of priority: (label, gating word, pattern, score, whether it is a counted phrase)."""
     made = [(label, word, phrase, 0.6, True) for label, (word, phrase) in PHRASES.items()]
     made += [(label, word, pattern, score, False) for label, word, pattern, score in SENTENCES]
-    made += [(label.removesuffix("-text").removesuffix("-short"), word, form.format(names), score, False)
-             for form, score in FORMS for label, (word, names) in NAMES.items()]
+    for form, score, with_identifiers in FORMS:
+        if with_identifiers:
+            made += [(label, IDENTIFIER_WORDS[label], form.format(names), score, False) for label, names in IDENTIFIERS.items()]
+        made += [(label.removesuffix("-text").removesuffix("-short"), word, form.format(names), score, False)
+                 for label, (word, names) in NAMES.items()]
     return made

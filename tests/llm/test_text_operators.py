@@ -124,6 +124,16 @@ def test_licenses_suppress_inner_matches_and_keep_phrases(spark):
     assert not by_id[2].matches and by_id[2].n_words == 0 and not by_id[3].matches
 
 
+def test_license_identifiers_count_where_announced(spark):
+    tags = {"MIT": "mit", "ISC": "isc", "Zlib": "zlib", "MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "LGPL-2.1": "lgpl-2.1",
+            "AGPL-3.0": "agpl-3.0", "GPL-2.0-or-later": "gpl-2.0", "MIT-0": "mit-0", "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause"}
+    forms = ("# SPDX-License-Identifier: {}\nimport os", "Licensed under {}.", "Released under the terms of the {}")
+    made = [(form.format(tag), [label]) for tag, label in tags.items() for form in forms]
+    made += [("He studied at MIT under a licence", []), ("zlib and ISC BIND are licensed", [])]
+    found = licenses.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(made)], "doc_id long, text string"))
+    assert {r.row_.doc_id: [m.label for m in r.detections] for r in found.collect()} == {i: labels for i, (_, labels) in enumerate(made)}
+
+
 def test_shared_lines_stay_in_the_last_document_only(docs, rows):
     key = lambda line: lower(line.strip(texts.WHITE_SPACE))
     holders = collections.defaultdict(set)
