@@ -149,7 +149,10 @@ def _search(items, text_at: int, kept: list[int]):
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, with their columns."""
+    """The documents without any benchmark passage, with their columns.
+
+    Null and empty texts hold none and stay, as do repeated rows; an empty table stays empty.
+    """
     return find_passages(docs, benchmark).filter("size(spans) = 0").select("row_.*")
 
 

@@ -61,7 +61,8 @@ def scan(docs: DataFrame) -> DataFrame:
     low = F.lower(text)
     trace = text.rlike(r"(?i)cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by")
     gap, identifiers = texts.NOT_LETTERS, "|".join(sorted(set(license_rules.IDENTIFIER_WORDS.values())))
-    trace = trace | low.rlike(f"under(?:{gap}(?:the|terms|conditions|of|and))*{gap}(?:{identifiers})")
+    # Bounded like the rules: a repeat without a bound takes stack for every round, until a long text exhausts it.
+    trace = trace | low.rlike(f"under(?:{gap}(?:the|terms|conditions|of|and)){{0,7}}{gap}(?:{identifiers})")
     for part in license_rules.TRACES:
         trace = trace | F.contains(low, F.lit(part))
     words = F.concat(F.lit(" "), F.btrim(F.regexp_replace(texts.ascii_lower(text), texts.NOT_LETTERS, " "), F.lit(" ")), F.lit(" "))

@@ -19,6 +19,16 @@ def line_hash(line: Column, least_chars: int = LEAST_CHARS) -> Column:
                   F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit("line"), key).alias("b")))
 
 
+def _buckets(hashes: Column) -> Column:
+    """Hashes dealt into about as many buckets as each then holds, because Spark searches an array from its start."""
+    count = F.ceil(F.sqrt(F.size(hashes))).cast("int")
+    return F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.filter(hashes, lambda h: F.pmod(h["a"], count) == i))
+
+
+def _found(buckets: Column, hash_: Column) -> Column:
+    return texts.let(hash_, lambda h: F.array_contains(F.get(buckets, F.pmod(h["a"], F.size(buckets)).cast("int")), h))
+
+
 def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
     """The struct `row_` of every document with `lines` (all of them) and `kept` (those that stay, in order).
 
@@ -27,19 +37,21 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_doc
     repeat a doc_id count as one document; rows without one count as one more, ranked below all others.
 
     Only hashes are exploded and shuffled. They are stored, as counting and removal both need them. Counting
-    starts within each task, so that a line found in a third of all documents costs no task more than others.
+    starts within each task. The shared lines are stored too: Spark splits a join's hot key, such as a line found in
+    a third of all documents, only if both sides come straight from a shuffle.
     """
     line = F.split(F.coalesce("row_.text", F.lit("")), "\n")
     packed = texts.packed(docs).select("row_", F.struct("row_.doc_id").alias("doc"))
-    hashes = F.array_distinct(F.transform("lines", lambda x: line_hash(x, least_chars)))
+    hashes = F.transform("lines", lambda x: line_hash(x, least_chars))
     exploded = stored(packed.withColumn("lines", line).select("doc", F.explode(hashes).alias("hash")).filter("hash is not null"), "line-hashes")
     shared = (exploded.groupBy("hash", "doc").agg(F.lit(1).alias("one"))
               .groupBy("hash").agg(F.count("*").alias("n"), F.max("doc").alias("keeper"))
               .filter(F.col("n") >= least_documents).select("hash", "keeper"))
+    shared = stored(shared, "shared-lines")
     dropped = (exploded.join(shared, "hash").filter("doc != keeper")
                .groupBy("doc").agg(F.collect_set("hash").alias("drop")))
-    kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(F.filter(
-        "lines", lambda x: ~F.coalesce(F.array_contains("drop", line_hash(x, least_chars)), F.lit(False))))
+    kept = F.when(F.col("drop").isNull(), F.col("lines")).otherwise(texts.let(_buckets(F.col("drop")), lambda drop: F.filter(
+        "lines", lambda x: ~F.coalesce(_found(drop, line_hash(x, least_chars)), F.lit(False)))))
     # Texts are split after the join, which so moves each of them once.
     return packed.join(dropped, "doc", "left").withColumn("lines", line).select("row_", "lines", kept.alias("kept"))
 

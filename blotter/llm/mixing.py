@@ -152,7 +152,11 @@ def mix(rows: DataFrame, size: str = "size", source: str = "source", key: str =
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The training mix itself: every document as often as the mix takes it, with the input's columns."""
+    """The training mix itself: every document as often as the mix takes it, with the input's columns.
+
+    Texts without words count for no target and are taken like others of their source. Repeated rows count one by one,
+    a null source is a source of its own, and an empty table stays empty.
+    """
     sized = texts.packed(docs, "doc").select("doc", "doc.doc_id", "doc.source",
                                              texts.count_of(F.col("doc.text"), texts.SPACED_WORD).alias("size"))
     taken = mix(sized).filter("copies > 0").select(

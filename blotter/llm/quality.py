@@ -1,11 +1,12 @@
 """Quality rules whose cutoffs are proven on labelled documents.
 
-Each rule rejects documents in which a share (symbols, capitals, repeated lines or
-repeated phrases) lies above a cutoff. A cutoff may be used for a length class only
-if the labels show that it rejects few good documents: the exact binomial test must
-rule out a false rejection rate above the limit, at a level shared by all rules and
-classes. Of the proven cutoffs, the mildest that catches as many labelled bad
-documents as any other is taken. Without enough labels, a rule rejects nothing.
+Four rules reject documents in which a share (symbols, capitals, repeated lines or
+repeated phrases) lies above a cutoff, which they have in common. A cutoff may be used
+for a length class only if the labels show that the rules together reject few good
+documents: the exact binomial test must rule out a false rejection rate above the limit,
+at a level shared by all classes. Of the proven cutoffs, the one with the best balance of
+bad documents caught and good ones lost is taken. With too few labels (408 good ones
+in a class, at the default limit), nothing is rejected.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 CLASSES = (0, 200, 1_000)  # smallest number of words of each length class
 CUTOFFS = tuple(i / 40 for i in range(40, 0, -1))  # from mild to strict
-RULES = ("symbols", "capitals", "lines", "phrases")
-FALSE_REJECTIONS = 0.0025
+FALSE_REJECTIONS = 0.01
 ERROR_LEVEL = 0.05
 
 
@@ -76,7 +76,7 @@ def base_failed() -> Column:
 
 
 def rule_shares() -> dict[str, Column]:
-    """The share that each rule compares with its cutoff, from 0 up."""
+    """The share that each rule compares with the cutoff, from 0 up."""
     of = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
     return {"symbols": of("m.n_symbols", "m.n_words"), "capitals": of("m.n_capitals", "m.word_chars"),
             "lines": of("m.n_dup_lines", "m.n_lines"), "phrases": of("m.n_repeat_words", "m.n_words")}
@@ -99,35 +99,30 @@ def log_binomial_tail(rejected: int, good: int, rate: float) -> float:
 
 
 def proven_cutoffs(labelled: DataFrame, false_rejections: float = FALSE_REJECTIONS,
-                   error_level: float = ERROR_LEVEL) -> dict[tuple[int, str], float]:
-    """Cutoffs by length class and rule, from rows with `m` and `quality` (1: good, 0: bad; null rows don't count).
+                   error_level: float = ERROR_LEVEL) -> dict[int, float]:
+    """The cutoff of each length class that has a proven one, from rows with `m` and `quality` (1: good, 0: bad).
 
-    The labels are counted by Spark; at most one number for each class, rule, cutoff and label comes back.
-    Cutoffs of a rule are tested from mild to strict up to the first that fails, which needs no correction;
-    the tests of all rules and classes share `error_level`.
+    The labels are counted by Spark; at most one number for each class, cutoff and label comes back. Rows with
+    another label or none don't count. The cutoffs of a class are tested from mild to strict up to the first that
+    fails, which needs no correction; the tests of all classes share `error_level`.
     """
-    def beats(share: Column) -> Column:
-        return F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: cutoff < share))
-
-    beaten = F.array(*(F.struct(F.lit(name).alias("rule"), beats(share).alias("beats"))
-                       for name, share in rule_shares().items()))
+    beaten = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: cutoff < F.greatest(*rule_shares().values())))
     counted = (labelled.filter(~base_failed() & F.col("quality").isin(0, 1))
-               .select(length_class().alias("class"), "quality", F.explode(beaten).alias("r"))
-               .groupBy("class", "quality", "r.rule", "r.beats").count().collect())
-    rows: dict[tuple[int, str], dict[int, list[int]]] = defaultdict(lambda: {q: [0] * (len(CUTOFFS) + 1) for q in (0, 1)})
+               .groupBy(length_class().alias("class"), "quality", beaten.alias("beats")).count().collect())
+    rows: dict[int, dict[int, list[int]]] = defaultdict(lambda: {q: [0] * (len(CUTOFFS) + 1) for q in (0, 1)})
     for row in counted:
         # `beats` counts from the strict end: a share beats the last `beats` cutoffs.
-        rows[row["class"], row["rule"]][row["quality"]][row["beats"]] += row["count"]
-    level = math.log(error_level / (len(RULES) * len(CLASSES)))
+        rows[row["class"]][row["quality"]][row["beats"]] += row["count"]
+    level = math.log(error_level / len(CLASSES))
     found = {}
-    for key, by_label in rows.items():
-        good, caught_most = sum(by_label[1]), 0
+    for number, by_label in rows.items():
+        good, best = sum(by_label[1]), 0
         for at, cutoff in enumerate(CUTOFFS):
             rejected, caught = (sum(by_label[q][len(CUTOFFS) - at:]) for q in (1, 0))
             if rejected >= good * false_rejections or log_binomial_tail(rejected, good, false_rejections) > level:
                 break
-            if caught > caught_most:
-                found[key], caught_most = cutoff, caught
+            if caught - rejected > best:
+                found[number], best = cutoff, caught - rejected
     return found
 
 
@@ -139,14 +134,17 @@ def judged(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) ->
     """
     counts = stored(measured(docs, keep), "quality")
     labelled = counts.select(F.col("row_.doc_id").alias("doc_id"), "m").join(labels.select("doc_id", "quality"), "doc_id")
-    shares, rejected = rule_shares(), F.lit(False)
-    for (number, rule), cutoff in sorted(proven_cutoffs(labelled).items()):
-        rejected = rejected | ((length_class() == number) & (shares[rule] > cutoff))
+    rejected, highest = F.lit(False), F.greatest(*rule_shares().values())
+    for number, cutoff in sorted(proven_cutoffs(labelled).items()):
+        rejected = rejected | ((length_class() == number) & (highest > cutoff))
     return counts.select("row_", "m", base_failed().alias("base_failed"), (~base_failed() & ~rejected).alias("kept"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with their columns."""
+    """The documents that pass all rules, with their columns.
+
+    Null and empty texts go; repeated rows stay or go together; an empty table stays empty.
+    """
     return judged(docs, labels).filter("kept").select("row_.*")
 
 

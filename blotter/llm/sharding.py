@@ -18,6 +18,7 @@ from blotter.llm import texts
 
 SLOTS = 65_537
 SHARDS = tuple(f"shard-{i:04d}" for i in range(256))
+ROWS_PER_FILE = 500_000
 
 
 def fill_slots(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
@@ -56,10 +57,12 @@ def place(rows: DataFrame, key: str = "doc_id", shards: Sequence[str] = SHARDS,
     return placed.select(*(F.col(f"row_.`{c}`").alias(c) for c in rows.columns if c.lower() != "shard"), "shard")
 
 
-def write_shards(placed: DataFrame, path: str, files_per_shard: int = 1) -> None:
-    """Write placed rows as one Parquet folder per shard; a shard's rows are dealt over `files_per_shard` tasks."""
-    salt = F.pmod(F.xxhash64(*(placed[f"`{c}`"] for c in placed.columns)), F.lit(files_per_shard))
-    placed.repartition("shard", salt).write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write placed rows as one Parquet folder per shard, in files of up to `rows_per_file` rows, by about a task each."""
+    largest = placed.groupBy("shard").count().agg(F.max("count")).first()[0] or 0
+    # The salt depends on the row alone, so that a task that is run again deals its rows out as before.
+    salt = F.pmod(F.xxhash64(*(placed[f"`{c}`"] for c in placed.columns)), F.lit(max(1, -(-largest // rows_per_file))))
+    placed.repartition("shard", salt).write.option("maxRecordsPerFile", rows_per_file).partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -166,14 +166,17 @@ def components(edges: DataFrame) -> DataFrame:
 
     In each round, every node points its larger neighbours and then its smaller ones to the smallest of all,
     until the links form stars. The number of rounds grows with the logarithm of a component's size.
+    The smallest are stored before each join, as Spark splits a hot key (a node with very many links) only if both
+    sides of the join come straight from a shuffle.
     """
     before = None
     while True:
         both = edges.union(edges.select("least", "bits"))
-        smallest = both.groupBy("bits").agg(F.min("least").alias("root"))
+        smallest = stored(both.groupBy("bits").agg(F.min("least").alias("root")), "simhash-smallest")
         large = both.filter("least > bits").join(smallest, "bits").select(
             F.col("least").alias("bits"), F.least("bits", "root").alias("least")).distinct()
-        smallest = large.groupBy("bits").agg(F.min("least").alias("root"))
+        large = stored(large, "simhash-larger")
+        smallest = stored(large.groupBy("bits").agg(F.min("least").alias("root")), "simhash-smallest")
         small = large.join(smallest, "bits").select(F.explode(F.array("bits", "least")).alias("bits"), "root")
         edges = stored(small.filter("bits != root").distinct().withColumnRenamed("root", "least"), "simhash-components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("bits", "least").cast("decimal(20,0)"))).first()
@@ -194,12 +197,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     roots = components(links(distinct.select("bits")))
     rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash-names")
+    named = rooted.join(names, "root")
     return prints.join(named, "bits").select("doc_id", "text_hash", "bits", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One document of each component, the one with the smallest doc_id, with the input's columns."""
+    """One document of each component, the one with the smallest doc_id, with the input's columns.
+
+    Of texts without words one stays, too. A row without a doc_id stays only if its component has no other; of
+    repeated rows one stays; an empty table stays empty.
+    """
     found = near_duplicates(docs, shingle_words)
     key = F.struct("doc_id", "text_hash").alias("key")  # structs compare nulls as equal
     kept = found.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), key)).alias("first"))

@@ -63,8 +63,8 @@ def test_mix_keeps_source_totals_and_reruns_agree(spark):
 def test_mix_reshares_what_full_sources_cannot_supply(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 100), (None, 90)], "source string, size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
-    assert got["a"] == 20 and got["b"] == pytest.approx(430 * 2 / 8) and got["c"] == pytest.approx(430 / 8) or sum(
-        got.values()) == pytest.approx(450)
+    # 450 words at weights 5, 2, 1 and 5: a and the null source are full at twice their size, b and c share the other 250.
+    assert got == pytest.approx({"a": 20, "b": 500 / 3, "c": 250 / 3, None: 180})
 
 
 def test_fingerprints_and_components_match_brute_force(docs, rows):
@@ -124,6 +124,21 @@ def test_licenses_suppress_inner_matches_and_keep_phrases(spark):
     assert not by_id[2].matches and by_id[2].n_words == 0 and not by_id[3].matches
 
 
+def test_license_phrases_match_plain_search_at_any_length(spark):
+    """Texts made up for the test; long runs of words that rules allow between others must not exhaust the stack."""
+    rng = random.Random(8)
+    parts = ["GNU", "General", "public", "License", "apache", "license,", "CC", "by", "MIT", "license", "under", "the", "terms", "ü"]
+    made = [(i, " ".join(rng.choices(parts, k=rng.randint(0, 200)))) for i in range(60)]
+    made += [(100, "licensed under " + "the " * 100_000 + "mit license"), (101, "mit license " * 3), (102, None), (103, "under" + " " * 100_000 + "mit")]
+    phrases = {"gpl": "gnu general public license", "apache": "apache license", "cc-by": "cc by", "mit": "mit license"}
+    found = licenses.scan(spark.createDataFrame(made, "doc_id long, text string"))
+    got = {r.row_.doc_id: sorted((m.start, m.label) for m in r.matches if m.phrase) for r in found.collect()}
+    for doc_id, text in made:
+        words = re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower(text))
+        assert got[doc_id] == sorted((i, label) for label, phrase in phrases.items() for i in range(len(words))
+                                     if words[i:i + phrase.count(" ") + 1] == phrase.split())
+
+
 def test_license_identifiers_count_where_announced(spark):
     tags = {"MIT": "mit", "ISC": "isc", "Zlib": "zlib", "MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "LGPL-2.1": "lgpl-2.1",
             "AGPL-3.0": "agpl-3.0", "GPL-2.0-or-later": "gpl-2.0", "MIT-0": "mit-0", "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause"}
@@ -146,6 +161,40 @@ def test_shared_lines_stay_in_the_last_document_only(docs, rows):
     assert got == expected and sum(len(k) for _, k in got) < sum((t or "").count("\n") + 1 for _, t, *_ in rows)
 
 
+@pytest.fixture
+def low_skew_limits(spark):
+    """Settings under which Spark treats even small partitions as skewed."""
+    low = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+           "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1"}
+    for name, value in low.items():
+        spark.conf.set(name, value)
+    yield
+    for name in low:
+        spark.conf.unset(name)
+
+
+def test_a_line_in_most_documents_is_split_over_tasks(spark, low_skew_limits):
+    shared = "this line stands in every document"
+    made = spark.range(0, 4_000, 1, 8).selectExpr("id as doc_id", f"concat('{shared}\n', id, ' a line of its own, long enough\n', id) as text")
+    done = lines.drop_shared_lines(made)
+    assert done.filter("size(kept) = 3").count() == 1
+    done.collect()
+    assert "SortMergeJoin(skew=true)" in done._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_dropped_lines_of_one_document(spark):
+    text = "\n".join(f"line number {i} of a long text" for i in range(30_000))
+    frame = spark.createDataFrame([(i, text + f"\nown {i}") for i in range(3)], "doc_id long, text string")
+    assert sorted(len(r.kept) for r in lines.drop_shared_lines(frame).collect()) == [1, 1, 30_001]
+
+
+def test_shards_are_written_in_several_files(spark, tmp_path):
+    placed = spark.range(2_000).selectExpr("id", "if(id < 1500, 'a', 'b') as shard")
+    sharding.write_shards(placed, f"{tmp_path}/shards", 400)
+    assert len(list((tmp_path / "shards" / "shard=a").glob("*.parquet"))) == 4
+    assert spark.read.parquet(f"{tmp_path}/shards").groupBy("shard").count().orderBy("shard").collect() == [("a", 1_500), ("b", 500)]
+
+
 def test_benchmark_passages_match_brute_force_in_parts(spark, docs, rows, monkeypatch):
     word = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
     items = [(1, " ".join(rows[3][1].split()[:14])), (2, rows[7][1].split()[0]), (3, None), (4, "..."), (1, "never seen words here")]
@@ -182,6 +231,13 @@ def test_repeated_phrases_and_proven_cutoffs(docs, rows, spark):
     assert got == sorted((str(r[0]), plain(r[1])) for r in rows)
     exact = sum(math.comb(300, k) * 0.02 ** k * 0.98 ** (300 - k) for k in range(4))
     assert math.exp(quality.log_binomial_tail(3, 300, 0.02)) == pytest.approx(exact)
+    # Each of four rules alone loses 0.6% of the good documents at a mild cutoff, all together 2.4%: too many.
+    spoilt = spark.range(4_100).selectExpr("id as doc_id", "int(id < 4000) as quality", """named_struct(
+        'n_words', 100L, 'word_chars', 100L, 'n_lines', 100L, 'n_symbols', if(id < 24 or id >= 4000, 95L, 0L),
+        'n_capitals', if(id between 24 and 47, 95L, 0L), 'n_dup_lines', if(id between 48 and 71, 95L, 0L),
+        'n_repeat_words', if(id between 72 and 95, 48L, 0L)) as m""")
+    assert quality.proven_cutoffs(spoilt) == {}
+    assert quality.proven_cutoffs(spoilt.filter("doc_id < 12 or doc_id > 95")) == {1: 0.925}
     clean, junk = " ".join(f"w{i}" for i in range(60)), " ".join(f"w{i}%%" for i in range(60))
     made = spark.range(3_100).selectExpr("id as doc_id", f"if(id < 3000, '{clean}', '{junk}') as text")
     labels = made.selectExpr("doc_id", "int(doc_id < 3000) as quality")
