@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import is_firearm, weapon_class
@@ -106,12 +106,14 @@ def approx_frequent_premises(spark: SparkSession, data_dir: str, support: float
 def stratified_sample_by_area(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A reproducible Bernoulli sample of typed rows, each kept with `fraction`, inside every precinct.
 
-    A row is drawn by a hash of the seed, its file and its position there, so neither the split of files
-    into tasks nor other rows matter, and only drawn rows are typed. Nothing is shuffled.
+    A row is drawn by a hash of the seed, its extract, its file and its position there, so neither the split of
+    files into tasks nor other rows matter, and only drawn rows are typed. Nothing is shuffled.
     """
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(2 ** 32))
+    def drawn(source: str) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), F.lit(source), "_metadata.file_name", "_metadata.row_index"), F.lit(2 ** 32))
+
     frames = [spark.read.schema(RAW_INCIDENT_SCHEMA).parquet(table_path(data_dir, table))
-              .where(drawn < int(fraction * 2 ** 32)).select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
+              .where(drawn(source) < int(fraction * 2 ** 32)).select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
               for table, source in EXTRACTS.items()]
     sample = type_incidents(reduce(DataFrame.unionByName, frames))
     return sample.where(F.col("area_id").isNotNull()).select(*TYPED_COLUMNS)

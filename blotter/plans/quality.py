@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import us_timestamp
 from blotter.operators.dedup import asc_nulls_last, latest_nulls_last
 from blotter.plans.common import RAW_INCIDENTS_SQL, TYPED_INCIDENTS_SQL
-from blotter.sources.storage import location_key, output_path, write_version
+from blotter.sources.storage import location_key, output_path, store_version, write_version
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, read_raw_incidents
 from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
 
+# Upper bound on the files of one report year in a stored table.
+YEAR_FILES = 64
+
+
 def parse_failures(raw: DataFrame) -> DataFrame:
     """Per extract and parsed column: present raw values, those that fail to parse, and nulls.
 
@@ -44,9 +48,28 @@ def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str |
 
 
 def store_typed(raw: DataFrame, out_dir: str) -> DataFrame:
-    """Type raw rows, write them partitioned by `report_year`, and return the table as read back from storage."""
-    typed = type_incidents(raw).withColumn("report_year", F.year("reported_at"))
-    return raw.sparkSession.read.parquet(write_version(typed, out_dir, ["report_year"]))
+    """Type raw rows, write them partitioned by `report_year`, and return the table as read back from storage.
+
+    The column `unparsed` names a row's typed columns whose raw text could not be parsed. Rows are dealt out by year
+    and a salt, so that a year has at most `YEAR_FILES` files, however many tasks read the extracts.
+    """
+    unparsed = F.array(*(F.when(F.col(f"raw_{t}").isNotNull() & F.col(t).isNull(), F.lit(t)) for t in PARSED_FROM))
+    named = raw.select("*", *(F.col(r).alias(f"raw_{t}") for t, r in PARSED_FROM.items()))
+    typed = type_incidents(named, carry=tuple(f"raw_{t}" for t in PARSED_FROM)).select(
+        *TYPED_COLUMNS, F.array_compact(unparsed).alias("unparsed"), F.year("reported_at").alias("report_year"))
+    salt = F.pmod(F.xxhash64(*TYPED_COLUMNS), F.lit(YEAR_FILES))
+    return store_version(typed.repartition("report_year", salt), out_dir, ["report_year"])
+
+
+def stored_failures(typed: DataFrame) -> DataFrame:
+    """`parse_failures` of a table that `store_typed` wrote, without parsing anything again."""
+    counted = typed.groupBy("source").agg(*(f(t).alias(f"{t}__{name}") for t in PARSED_FROM for name, f in (
+        ("parsed", F.count), ("failed", lambda c: F.count_if(F.array_contains("unparsed", c)))) ), F.count("*").alias("n"))
+    return counted.select("source", "n", F.explode(F.array(*(F.struct(
+        F.lit(t).alias("column_name"), F.col(f"{t}__parsed").alias("parsed"), F.col(f"{t}__failed").alias("failed"))
+        for t in PARSED_FROM))).alias("s")).select(
+        "source", "s.column_name", (F.col("s.parsed") + F.col("s.failed")).alias("raw_present"), "s.failed",
+        (F.col("n") - F.col("s.parsed") - F.col("s.failed")).alias("raw_null"))
 
 
 def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
@@ -60,7 +83,7 @@ def incident_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or output_path(spark, "typed_incidents", location_key(data_dir))
     raw = read_raw_incidents(spark, data_dir, fmt=fmt)
     typed = store_typed(raw, out_dir)
-    write_version(parse_failures(raw), out_dir + "_parse_failures")
+    write_version(stored_failures(typed), out_dir + "_parse_failures")
     return typed.select(*TYPED_COLUMNS)
 
 
@@ -68,7 +91,7 @@ def incident_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load check: row counts of the typed table; prints the schema and a five-row preview."""
     typed = type_incidents(read_raw_incidents(spark, data_dir))
     typed.printSchema()
-    typed.limit(5).show(truncate=False)
+    typed.orderBy("incident_id", "reported_at").limit(5).show(truncate=False)
     return typed.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count("reported_at").alias("rows_with_report_date"),
@@ -156,7 +179,7 @@ def incident_current_by_id(spark: SparkSession, data_dir: str, out_dir: str | No
     """Write and return the one-row-per-id current table built from both extracts."""
     out_dir = out_dir or output_path(spark, "incident_current", location_key(data_dir))
     current = current_rows(type_incidents(read_raw_incidents(spark, data_dir)))
-    return spark.read.parquet(write_version(current, out_dir))
+    return store_version(current, out_dir)
 
 
 INCIDENT_INGEST_SQL = f"WITH {TYPED_INCIDENTS_SQL} SELECT {', '.join(TYPED_COLUMNS)} FROM typed"

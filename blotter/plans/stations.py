@@ -17,6 +17,7 @@ from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import TIE_TOLERANCE_KM, nearest_distance, nearest_sites, with_distance
 from blotter.operators.ranking import rank_within
 from blotter.plans.common import TYPED_INCIDENTS_SQL, located, stations, typed, duck_distance_ctes
+from blotter.sources.storage import stored
 
 
 def _required(df: DataFrame, *cols: str) -> DataFrame:
@@ -70,12 +71,13 @@ def nearest_by_year(spark: SparkSession, data_dir: str, incidents: DataFrame | N
 def nearest_pairs_per_id(df: DataFrame, sites: DataFrame, tol: float = TIE_TOLERANCE_KM) -> DataFrame:
     """Every (row, station) pair at its id's smallest distance over all its rows and stations.
 
-    The per-id minimum is a partial-then-final aggregate joined back on the
-    id; a hot id is split by adaptive skew handling rather than sorted in one
-    window partition.
+    Every row is measured once; equal pairs become one row with their number in `pair_count`. These and each id's
+    minimum are stored before they are joined, as adaptive execution splits a hot id only if both sides of the join
+    come straight from a shuffle.
     """
-    pairs = nearest_sites(df, sites, ties="all")
-    best = pairs.groupBy("incident_id").agg(F.min("distance_km").alias("_m"))
+    pairs = nearest_sites(df.select("incident_id", "lat", "lon"), sites, ties="all")
+    pairs = stored(pairs.groupBy("incident_id", "prec", "division", "distance_km").agg(F.count("*").alias("pair_count")), "nearest-pairs")
+    best = stored(pairs.groupBy("incident_id").agg(F.min("distance_km").alias("_m")), "nearest-distances")
     return pairs.join(best, "incident_id").where(F.col("distance_km") <= F.col("_m") + tol).drop("_m")
 
 
@@ -83,7 +85,9 @@ def nearest_by_division(spark: SparkSession, data_dir: str, incidents: DataFrame
     """Any-weapon rows: count and mean km to the nearest station per division, repeats and ties counted."""
     df = located(_required(typed(spark, data_dir, incidents=incidents), "incident_id", "weapon_code", "lat", "lon"))
     kept = nearest_pairs_per_id(df, stations(spark, data_dir))
-    return _summary(kept, "division").orderBy(F.desc("incident_count"), "division")
+    n = F.sum("pair_count")
+    return (kept.groupBy("division").agg(n.alias("incident_count"), (F.sum(F.col("distance_km") * F.col("pair_count")) / n)
+                                         .alias("average_distance_km")).orderBy(F.desc("incident_count"), "division"))
 
 
 def nearest_by_division_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,17 +50,25 @@ def write_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = (
     """Write a table's new content as the latest version below `folder` and return its path.
 
     Earlier versions stay, so running queries can finish reading them and nothing that was there is removed.
+    A version counts once its write is complete, which a record below `finished` states.
     """
     path = posixpath.join(folder, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     writer = frame.write.partitionBy(*partition_by) if partition_by else frame.write
     writer.parquet(path)
+    frame.sparkSession.range(1).coalesce(1).write.parquet(posixpath.join(folder, "finished", posixpath.basename(path)))
     return path
 
 
+def store_version(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """`write_version`, and the table as read back from there, with its columns' types even if it has no rows."""
+    path = write_version(frame, folder, partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def latest_version(spark: SparkSession, folder: str) -> str:
-    """The path of the version that `write_version` wrote last below `folder`."""
+    """The path of the last version below `folder` that `write_version` completed."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", "*.parquet").load(folder))
+             .option("pathGlobFilter", "*.parquet").load(posixpath.join(folder, "finished")))
     name = F.regexp_extract("path", "/(version-[0-9]+-[0-9a-f]+)/", 1)
     return posixpath.join(folder, files.agg(F.max(name)).first()[0])
 

@@ -48,8 +48,9 @@ def _files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def current_state(spark: SparkSession, base: str, paths: dict[str, str]) -> str:
     """The folder for a job's table and checkpoint under `base`.
 
-    A stream takes each file name once. When a file that was taken has a new length or date, what it added
-    can't be withdrawn, so the job starts over in a new folder and takes all files again.
+    A stream takes each file name once, and what a file added can't be withdrawn. When a file that was taken is gone
+    or has a new length or date, as after a table folder is written anew, the job starts over in a new folder and
+    takes all files again.
     """
     now = _files(spark, paths)
     record = base + "/files"
@@ -60,8 +61,8 @@ def current_state(spark: SparkSession, base: str, paths: dict[str, str]) -> str:
         return base + "/start-0"
     start = known.agg(F.max("start")).first()[0] or 0
     known = known.where(F.col("start") == start)
-    replaced = known.alias("k").join(now.alias("n"), "path").where(
-        "k.length != n.length or k.modificationTime != n.modificationTime")
+    replaced = known.alias("k").join(now.alias("n"), "path", "left").where(
+        "n.length is null or k.length != n.length or k.modificationTime != n.modificationTime")
     if replaced.isEmpty():
         now = now.join(known, "path", "left_anti")
     else:

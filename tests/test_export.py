@@ -7,8 +7,9 @@ import tempfile
 from oracle import assert_same_rows
 
 from blotter.plans import export, income, quality
-from blotter.sources.storage import latest_version
-from blotter.sources.tables import read_raw_incidents
+from blotter.sources.storage import latest_version, write_version
+from blotter.sources.tables import EXTRACTS, RAW_INCIDENT_SCHEMA, read_raw_incidents
+from blotter.sources.typed import TYPED_COLUMNS
 
 
 def test_export_writes_every_report_and_keeps_other_files(spark, sf_small):
@@ -32,3 +33,24 @@ def test_one_year_reads_one_partition(spark, sf_small):
     report = income.descent_by_income_extremes(spark, sf_small, incidents=typed)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(report_year" in plan
+
+
+def test_empty_extracts_give_an_empty_typed_table(spark):
+    data, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for table in EXTRACTS:
+        spark.createDataFrame([], RAW_INCIDENT_SCHEMA).write.parquet(f"{data}/{table}.parquet")
+    typed = quality.incident_ingest(spark, data, out)
+    assert typed.columns == list(TYPED_COLUMNS) and typed.count() == 0
+
+
+def test_stored_failures_equal_those_of_the_raw_text(spark, sf_small):
+    raw = read_raw_incidents(spark, sf_small)
+    typed = quality.store_typed(raw, tempfile.mkdtemp(prefix="run-"))
+    assert_same_rows(quality.stored_failures(typed).collect(), quality.parse_failures(raw).collect())
+
+
+def test_a_version_counts_once_it_is_complete(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    path = write_version(spark.range(3), folder)
+    spark.range(5).write.parquet(f"{folder}/version-99999999999999999999-0000abcd")  # a write that stopped halfway
+    assert latest_version(spark, folder) == path

@@ -54,3 +54,33 @@ def test_late_and_replaced_files_in_folders_all_count(spark, sf_small):
     assert loaded() == {"early": 2 * sizes["crimes_early"], "recent": sizes["crimes_recent"]}
     shutil.copyfile(os.path.join(sf_small, "crimes_recent.parquet"), late)
     assert loaded() == {"early": sizes["crimes_early"] + sizes["crimes_recent"], "recent": sizes["crimes_recent"]}
+
+
+def test_table_folder_written_anew_counts_once(spark, sf_small):
+    """Spark gives the files of a rewritten folder new names; the rows of the files before must not stay."""
+    data, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    tables = {"early": "crimes_early", "recent": "crimes_recent"}
+
+    def write(share):
+        sizes = {}
+        for source, table in tables.items():
+            rows = spark.read.parquet(os.path.join(sf_small, table + ".parquet")).where(f"pmod(xxhash64(dr_no), 10) < {share}")
+            rows.repartition(2).write.mode("overwrite").parquet(os.path.join(data, table + ".parquet"))
+            sizes[source] = rows.count()
+        return sizes
+
+    for share in (10, 10, 4):
+        expected = write(share)
+        for _ in range(2):
+            assert {r.source: r.row_count for r in jobs.incident_incremental_load(spark, data, base=base).collect()} == expected
+
+
+def test_landing_files_moved_away_stay_loaded(spark, sf_small):
+    landing, done = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    table, checkpoint = tempfile.mkdtemp(prefix="run-") + "/table", tempfile.mkdtemp(prefix="run-")
+    n = spark.read.parquet(os.path.join(sf_small, "crimes_recent.parquet")).count()
+    for i in (1, 2):
+        shutil.copyfile(os.path.join(sf_small, "crimes_recent.parquet"), os.path.join(landing, f"{i}.parquet"))
+        rows = jobs.incremental_load(spark, {"recent": landing}, table, checkpoint).collect()
+        assert [(r.source, r.row_count) for r in rows] == [("recent", i * n)]
+        shutil.move(os.path.join(landing, f"{i}.parquet"), done)
