@@ -147,3 +147,18 @@ def nearest_distance(points: DataFrame, sites: DataFrame, lat: str = "lat", lon:
         return pd.Series(res).where(~np.isnan(res), None)
 
     return points.withColumn(name, nearest_km(F.col(lat), F.col(lon)))
+
+
+def with_site_distances(points: DataFrame, sites: list[tuple[float, float]], lat: str = "lat", lon: str = "lon",
+                        name: str = "site_km") -> DataFrame:
+    """Add the distances to a short list of sites (lat, lon), as one array in the sites' order."""
+    slat, slon = np.array(sites, dtype="float64").reshape(-1, 2).T
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def distances(la: pd.Series, lo: pd.Series) -> pd.Series:
+        out: list = []
+        for _, d in _distance_matrix(la.to_numpy("float64", na_value=np.nan), lo.to_numpy("float64", na_value=np.nan), slat, slon):
+            out += list(d)
+        return pd.Series(out, dtype="object")
+
+    return points.withColumn(name, distances(F.col(lat), F.col(lon)))

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans import dayparts, income, periods, quality, stations
 from blotter.sources.storage import location_key, output_path, write_version
-from blotter.sources.tables import read_raw_incidents
+from blotter.sources.tables import read_geocodes, read_income, read_raw_incidents, read_stations, table_path
 
 # The eight standard reports, by output folder name.
 STANDARD_REPORTS = {
@@ -51,6 +53,44 @@ def reports_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return out
 
 
+def import_csv(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Store all five tables of a folder of headed CSV files; return the typed incidents.
+
+    The lookups go to `out_dir` under their usual names, so that every report can read them there. Each file is
+    read once.
+    """
+    for name, read in (("geocodes", read_geocodes), ("income_2015", read_income), ("stations", read_stations)):
+        read(spark, csv_dir, fmt="csv").write.parquet(table_path(out_dir, name))
+    return quality.store_typed(read_raw_incidents(spark, csv_dir, fmt="csv"), posixpath.join(out_dir, "typed_incidents"))
+
+
+# What a report calls its label and its distance.
+LABELS = ("time_period", "descent", "division")
+DISTANCES = ("average_distance_km", "average_min_distance_km")
+
+
+def all_reports(spark: SparkSession, data_dir: str, incidents: DataFrame | None = None) -> DataFrame:
+    """Every row of the standard reports in one table: report, year, month, label, incident_count, distance_km, month_rank.
+
+    A column that a report lacks is null.
+    """
+    rows = []
+    for name, build in STANDARD_REPORTS.items():
+        report = build(spark, data_dir, incidents=incidents)
+        pick = lambda names, kind: F.coalesce(F.lit(None).cast(kind), *(F.col(c) for c in names if c in report.columns)).cast(kind)
+        rows.append(report.select(
+            F.lit(name).alias("report"), pick(["year"], "int").alias("year"), pick(["month"], "int").alias("month"),
+            pick(LABELS, "string").alias("label"), F.col("incident_count").cast("long").alias("incident_count"),
+            pick(DISTANCES, "double").alias("distance_km"), pick(["month_rank"], "int").alias("month_rank")))
+    return reduce(DataFrame.unionByName, rows)
+
+
+def csv_report_run(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the standard reports from headed CSV files, the form in which the tables are published."""
+    out_dir = out_dir or output_path(spark, "csv-runs", f"{location_key(csv_dir)}-{uuid.uuid4().hex}")
+    return all_reports(spark, out_dir, import_csv(spark, csv_dir, out_dir))
+
+
 def _reports_export_sql() -> str:
     from blotter.plans.dayparts import STREET_DAYPARTS_SQL
     from blotter.plans.income import DESCENT_BY_INCOME_EXTREMES_SQL

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.labels import is_firearm, weapon_class
 from blotter.operators.dedup import asc_nulls_last, keep_first, latest_nulls_last
 from blotter.operators.joins import lookup_join
-from blotter.operators.nearest import TIE_TOLERANCE_KM, nearest_distance, nearest_sites, with_distance
+from blotter.operators.nearest import TIE_TOLERANCE_KM, nearest_distance, nearest_sites, with_distance, with_site_distances
 from blotter.operators.ranking import rank_within
 from blotter.plans.common import TYPED_INCIDENTS_SQL, located, stations, typed, duck_distance_ctes
 from blotter.sources.storage import stored
@@ -98,6 +98,42 @@ def nearest_by_division_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(near, "division").orderBy(F.desc("incident_count"), "division")
 
 
+def district_station_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting district, the station nearest on average to its incidents, against the one now responsible.
+
+    Distances to all stations add up as one array per district. Incidents of a point and district are counted first,
+    so each point is measured once, however many incidents it has.
+    """
+    rows = located(_required(typed(spark, data_dir, carry=("rpt_dist_no",)), "rpt_dist_no", "area_id", "lat", "lon"))
+    keys = ["area_id", "rpt_dist_no", "lat", "lon"]
+    one = keep_first(rows.select("incident_id", *keys), ["incident_id"], [F.col(c) for c in keys])
+    sites = stations(spark, data_dir).orderBy("prec").collect()
+    points = one.where(F.col("area_id").isin([s.prec for s in sites])).groupBy(*keys).agg(F.count("*").alias("n"))
+    measured = with_site_distances(points, [(s.site_lat, s.site_lon) for s in sites])
+    sums = [F.sum(F.col("site_km")[i] * F.col("n")) for i in range(len(sites))]
+    totals = measured.groupBy("area_id", "rpt_dist_no").agg(F.sum("n").alias("incident_count"), F.array(*sums).alias("km"))
+    station = F.array(*(F.struct(F.lit(s.prec).alias("prec"), F.lit(s.division).alias("division")) for s in sites))
+    means = F.zip_with(station, "km", lambda s, km: F.struct(
+        (km / F.col("incident_count")).alias("km"), (s["prec"] != F.col("area_id")).alias("other"), s["prec"].alias("prec"),
+        s["division"].alias("division")))
+    assigned = F.get(F.filter("means", lambda m: ~m["other"]), F.lit(0))
+    return totals.withColumn("means", means).select(
+        "area_id", "rpt_dist_no", "incident_count", assigned["division"].alias("assigned_division"), assigned["km"].alias("assigned_km"),
+        F.array_min("means")["division"].alias("best_division"), F.array_min("means")["km"].alias("best_km"))
+
+
+def nearest_station_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per assigned division and report year, how many incidents have a nearest station other than their own."""
+    df = located(_required(typed(spark, data_dir), "reported_at", "area_id", "lat", "lon"))
+    keys = ["reported_at", "area_id", "lat", "lon"]
+    one = keep_first(df.select("incident_id", *keys), ["incident_id"], [F.col(c) for c in keys])
+    sites = stations(spark, data_dir)
+    rows = nearest_distance(join_assigned(one, sites), sites, name="nearest_km")
+    changed = F.count_if(F.col("distance_km") > F.col("nearest_km") + TIE_TOLERANCE_KM)
+    return rows.groupBy("division", F.year("reported_at").alias("year")).agg(
+        F.count("*").alias("incident_count"), changed.alias("changed_count"), (changed / F.count("*")).alias("changed_share"))
+
+
 def assigned_rows(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
     df = located(_required(typed(spark, data_dir), "lat", "lon", "area_id"))
     return join_assigned(df, stations(spark, data_dir), strategy)

@@ -50,9 +50,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
     Columns are found by the header's names, in any order and beside any others. Case, outer spaces and
     punctuation don't count: `"AREA "` is `area` and `Part 1-2` is `part_1_2`. Cells that don't fit a column's
-    type become null.
+    type become null; text stays as it is, with outer spaces and line breaks, and "" differs from a missing cell.
+    As cells may hold line breaks, each file is read by one task: publish a very large table as several files.
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     named = {re.sub(r"[^a-z0-9]+", "_", c.strip().lower()).strip("_"): c for c in raw.columns}
     missing = [c for c in schema.names if c not in named]
     if missing:
