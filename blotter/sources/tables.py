@@ -41,6 +41,11 @@ STATIONS_SCHEMA = T.StructType([
 ])
 
 
+# What the CSV reader puts for a cell without quotes or text, before it becomes null. No real cell has this text;
+# with the usual empty text here, a quoted empty cell would become null too.
+MISSING_CELL = "\x01missing\x01"
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
@@ -53,7 +58,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     type become null; text stays as it is, with outer spaces and line breaks, and "" differs from a missing cell.
     As cells may hold line breaks, each file is read by one task: publish a very large table as several files.
     """
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("nullValue", MISSING_CELL).option("emptyValue", "").csv(path))
     named = {re.sub(r"[^a-z0-9]+", "_", c.strip().lower()).strip("_"): c for c in raw.columns}
     missing = [c for c in schema.names if c not in named]
     if missing:
