@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import is_firearm, weapon_class
+from blotter.operators.assignment import assign_within_limit
 from blotter.operators.dedup import asc_nulls_last, keep_first, latest_nulls_last
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import TIE_TOLERANCE_KM, nearest_distance, nearest_sites, with_distance, with_site_distances
@@ -98,8 +99,8 @@ def nearest_by_division_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(near, "division").orderBy(F.desc("incident_count"), "division")
 
 
-def district_station_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per reporting district, the station nearest on average to its incidents, against the one now responsible.
+def district_distances(spark: SparkSession, data_dir: str) -> tuple[list, DataFrame]:
+    """The stations in order of precinct, and per reporting district its incidents and their total km to each station.
 
     Distances to all stations add up as one array per district. Incidents of a point and district are counted first,
     so each point is measured once, however many incidents it has.
@@ -111,7 +112,12 @@ def district_station_review(spark: SparkSession, data_dir: str) -> DataFrame:
     points = one.where(F.col("area_id").isin([s.prec for s in sites])).groupBy(*keys).agg(F.count("*").alias("n"))
     measured = with_site_distances(points, [(s.site_lat, s.site_lon) for s in sites])
     sums = [F.sum(F.col("site_km")[i] * F.col("n")) for i in range(len(sites))]
-    totals = measured.groupBy("area_id", "rpt_dist_no").agg(F.sum("n").alias("incident_count"), F.array(*sums).alias("km"))
+    return sites, measured.groupBy("area_id", "rpt_dist_no").agg(F.sum("n").alias("incident_count"), F.array(*sums).alias("km"))
+
+
+def district_station_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reporting district, the station nearest on average to its incidents, against the one now responsible."""
+    sites, totals = district_distances(spark, data_dir)
     station = F.array(*(F.struct(F.lit(s.prec).alias("prec"), F.lit(s.division).alias("division")) for s in sites))
     means = F.zip_with(station, "km", lambda s, km: F.struct(
         (km / F.col("incident_count")).alias("km"), (s["prec"] != F.col("area_id")).alias("other"), s["prec"].alias("prec"),
@@ -122,6 +128,31 @@ def district_station_review(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("means")["division"].alias("best_division"), F.array_min("means")["km"].alias("best_km"))
 
 
+# Upper bound on reporting districts: their codes have four digits.
+MOST_DISTRICTS = 100_000
+
+
+def district_workload_balance(spark: SparkSession, data_dir: str, slack: float = 1.2, gap: float = 0.01) -> DataFrame:
+    """Reporting districts dealt anew to stations, so that none is overloaded and incidents stay near their station.
+
+    No station gets more incidents than `slack` times the mean plus those of the largest district, and the total
+    distance is at most `gap` above the smallest one possible. Spark reduces the incidents to one row per district;
+    that short list, whose length is checked, is dealt out on the driver.
+    """
+    sites, totals = district_distances(spark, data_dir)
+    districts = totals.limit(MOST_DISTRICTS + 1).collect()
+    if len(districts) > MOST_DISTRICTS:
+        raise ValueError(f"more than {MOST_DISTRICTS} reporting districts")
+    counts = [d.incident_count for d in districts]
+    limit = slack * sum(counts) / max(len(sites), 1) + max(counts, default=0)
+    chosen = assign_within_limit([d.km for d in districts], counts, limit, gap)
+    division = {s.prec: s.division for s in sites}
+    rows = [(d.area_id, d.rpt_dist_no, d.incident_count, division[d.area_id], sites[i].division, d.km[i] / d.incident_count)
+            for d, i in zip(districts, chosen)]
+    return spark.createDataFrame(rows, "area_id int, rpt_dist_no string, incident_count long, assigned_division string, "
+                                       "new_division string, new_km double")
+
+
 def nearest_station_change_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per assigned division and report year, how many incidents have a nearest station other than their own."""
     df = located(_required(typed(spark, data_dir), "reported_at", "area_id", "lat", "lon"))
