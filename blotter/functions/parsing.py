@@ -55,13 +55,3 @@ def currency_int(c: Column | str) -> Column:
     number = F.regexp_extract(cleaned, DECIMAL_TEXT, 1).try_cast("decimal(38,6)")
     truncated = F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number))
     return truncated.try_cast("int")
-
-
-def valid_coordinates(lat: Column, lon: Column) -> Column:
-    """True when both values are present and inside the latitude/longitude ranges."""
-    return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-
-
-def both_zero(lat: Column, lon: Column) -> Column:
-    """The 'null island' marker of unknown positions: latitude and longitude both 0."""
-    return (lat == 0.0) & (lon == 0.0)

@@ -21,12 +21,6 @@ def asc_nulls_last(c: Column | str) -> list[Column]:
     return [c.isNull(), c]
 
 
-def desc_nulls_last(c: Column | str) -> list[Column]:
-    """Sort-key fields ordering a numeric or timestamp column descending, nulls last."""
-    c = F.col(c) if isinstance(c, str) else c
-    return [c.isNull(), F.negative(c)]
-
-
 def latest_nulls_last(ts: Column | str) -> list[Column]:
     """Sort-key fields putting the latest `timestamp_ntz` first, nulls last."""
     ts = F.col(ts) if isinstance(ts, str) else ts

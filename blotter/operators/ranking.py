@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,7 +36,3 @@ def extremes(df: DataFrame, measure: str, k: int, tiebreak: Sequence[str], drop_
     top = top_k(df, measure, k, tiebreak, True).withColumn("side", F.lit("top"))
     bottom = top_k(df, measure, k, tiebreak, False).withColumn("side", F.lit("bottom"))
     return top.unionByName(bottom)
-
-
-def ordered(df: DataFrame, *cols: Column | str) -> DataFrame:
-    return df.orderBy(*cols)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.parsing import us_timestamp
 from blotter.operators.dedup import asc_nulls_last, latest_nulls_last
 from blotter.plans.common import RAW_INCIDENTS_SQL, TYPED_INCIDENTS_SQL
 from blotter.sources.storage import location_key, output_path, store_version, write_version
-from blotter.sources.tables import RAW_INCIDENT_COLUMNS, read_raw_incidents
+from blotter.sources.tables import EXTRACTS, RAW_INCIDENT_COLUMNS, read_raw_incidents
 from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
 
@@ -17,34 +16,26 @@ from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 YEAR_FILES = 64
 
 
-def parse_failures(raw: DataFrame) -> DataFrame:
-    """Per extract and parsed column: present raw values, those that fail to parse, and nulls.
+def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Parse failures per extract and column; rows without a report date go to a quarantine table.
 
-    One pass: each typed value is computed beside its raw text and all counts
-    come from a single grouped aggregate, then are stacked to one row per column.
+    The raw text is read once: all counts are taken from the rows on their way to the quarantine filter.
     """
-    named = raw.select("*", *[F.col(r).alias(f"raw_{t}") for t, r in PARSED_FROM.items()])
-    typed = type_incidents(named, carry=tuple(f"raw_{t}" for t in PARSED_FROM))
-    aggs = []
-    for t in PARSED_FROM:
-        r = F.col(f"raw_{t}")
-        aggs += [F.count(r).alias(f"{t}__present"),
-                 F.count_if(r.isNotNull() & F.col(t).isNull()).alias(f"{t}__failed"),
-                 F.count_if(r.isNull()).alias(f"{t}__null")]
-    wide = typed.groupBy("source").agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(t).alias("column_name"), F.col(f"{t}__present").alias("raw_present"),
-                 F.col(f"{t}__failed").alias("failed"), F.col(f"{t}__null").alias("raw_null"))
-        for t in PARSED_FROM]))
-    return wide.select("source", stacked.alias("s")).select("source", "s.*")
-
-
-def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Parse failures per extract and column; rows without a report date go to a quarantine table."""
     raw = read_raw_incidents(spark, data_dir)
+    checked = type_incidents(raw.withColumn("raw", F.struct(*raw.columns)), carry=("raw",))
+    counts = {}
+    for source in EXTRACTS.values():
+        for t, column in PARSED_FROM.items():
+            of_source, text = F.col("source") == source, F.col(f"raw.{column}")
+            counts |= {(source, t, "raw_present"): of_source & text.isNotNull(), (source, t, "raw_null"): of_source & text.isNull(),
+                       (source, t, "failed"): of_source & text.isNotNull() & F.col(t).isNull()}
+    found = Observation()
+    counted = checked.observe(found, *(F.count_if(which).alias("/".join(name)) for name, which in counts.items()))
     quarantine_dir = quarantine_dir or output_path(spark, "quarantine", "no_report_date", location_key(data_dir))
-    write_version(raw.where(us_timestamp("date_rptd").isNull()), quarantine_dir)
-    return parse_failures(raw)
+    write_version(counted.where(F.col("reported_at").isNull()).select("raw.*"), quarantine_dir)
+    rows = [(source, t, *(found.get[f"{source}/{t}/{name}"] for name in ("raw_present", "failed", "raw_null")))
+            for source in EXTRACTS.values() for t in PARSED_FROM]
+    return spark.createDataFrame(rows, "source string, column_name string, raw_present long, failed long, raw_null long")
 
 
 def store_typed(raw: DataFrame, out_dir: str) -> DataFrame:
@@ -62,7 +53,7 @@ def store_typed(raw: DataFrame, out_dir: str) -> DataFrame:
 
 
 def stored_failures(typed: DataFrame) -> DataFrame:
-    """`parse_failures` of a table that `store_typed` wrote, without parsing anything again."""
+    """The counts of `cast_failure_audit` from a table that `store_typed` wrote, without parsing anything again."""
     counted = typed.groupBy("source").agg(*(f(t).alias(f"{t}__{name}") for t in PARSED_FROM for name, f in (
         ("parsed", F.count), ("failed", lambda c: F.count_if(F.array_contains("unparsed", c)))) ), F.count("*").alias("n"))
     return counted.select("source", "n", F.explode(F.array(*(F.struct(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -143,16 +145,24 @@ def stream_daily_firearm_by_area(spark: SparkSession, data_dir: str, base: str |
     return _complete_counts(spark, "daily_firearm_by_area", counts, base, data_dir)
 
 
+def first_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of every incident_id in each Arrow batch."""
+    for batch in batches:
+        codes = batch.column("incident_id").dictionary_encode(null_encoding="encode").indices.to_numpy()
+        yield batch.take(pa.array(np.sort(np.unique(codes, return_index=True)[1])))
+
+
 def stream_first_report_per_id(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep the first arriving row of every report id; the seen-id state lives in the checkpoint.
 
     The state holds one entry per distinct id; for very large id sets run the
-    session with the RocksDB state store provider.
+    session with the RocksDB state store provider. Repeats are dropped inside the
+    reading tasks first, so that an id with very many rows sends few of them to its state.
     """
     table, ck = _paths(spark, "first_report_per_id", base, data_dir)
     typed = type_incidents(extract_stream(spark, extract_paths(data_dir)))
-    first = typed.dropDuplicates(["incident_id"]).select(
-        "incident_id", "source", "reported_at", "area_id", "weapon_code", "lat", "lon")
+    told = typed.select("incident_id", "source", "reported_at", "area_id", "weapon_code", "lat", "lon")
+    first = told.mapInArrow(first_of_batch, told.schema).dropDuplicates(["incident_id"])
     _run(first.writeStream.format("parquet").option("path", table), ck)
     return spark.read.parquet(table)
 

@@ -44,9 +44,12 @@ def test_empty_extracts_give_an_empty_typed_table(spark):
 
 
 def test_stored_failures_equal_those_of_the_raw_text(spark, sf_small):
-    raw = read_raw_incidents(spark, sf_small)
-    typed = quality.store_typed(raw, tempfile.mkdtemp(prefix="run-"))
-    assert_same_rows(quality.stored_failures(typed).collect(), quality.parse_failures(raw).collect())
+    typed = quality.store_typed(read_raw_incidents(spark, sf_small), tempfile.mkdtemp(prefix="run-"))
+    side = tempfile.mkdtemp(prefix="run-")
+    assert_same_rows(quality.stored_failures(typed).collect(), quality.cast_failure_audit(spark, sf_small, side).collect())
+    set_aside = spark.read.parquet(latest_version(spark, side))
+    assert set_aside.columns == read_raw_incidents(spark, sf_small).columns
+    assert set_aside.count() == typed.where("reported_at is null").count()
 
 
 def test_a_version_counts_once_it_is_complete(spark):

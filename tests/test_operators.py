@@ -2,13 +2,18 @@
 
 import itertools
 
+import numpy as np
 import pytest
+from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import vincenty_km
 from blotter.operators.dedup import asc_nulls_last, keep_first
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_distance, nearest_sites
+from blotter.plans.common import typed as typed_incidents
+from blotter.plans.models import candidate_gains
+from blotter.plans.quality import current_rows, merge_current
 
 SITES = [(1, "A", 34.00, -118.30), (2, "B", 34.10, -118.20), (3, "C", 34.10, -118.20), (4, "D", 33.90, -118.40)]
 POINTS = [("p1", 34.01, -118.29), ("p2", 34.10, -118.20), ("p2", 34.10, -118.20), ("p3", None, -118.2),
@@ -86,3 +91,18 @@ def test_requested_broadcast_is_kept_at_any_size(spark):
 def test_nearly_opposite_points_have_a_distance():
     from blotter.functions.geodesic import vincenty_km
     assert 19_900 < float(vincenty_km(0.0, 0.0, 0.3, 179.7)) < 20_010
+
+
+def test_candidate_gains_add_up_over_all_tasks(spark):
+    points = [(34.0 + i / 100, -118.0, 2.0 + i % 3) for i in range(60)]
+    sites = [(34.1, -118.0), (34.5, -118.01), (50.0, 0.0)]
+    frame = spark.createDataFrame(points, "lat double, lon double, d double").repartition(5)
+    got = {r.i: r.gain for r in candidate_gains(frame, *map(np.array, zip(*sites))).collect()}
+    for i, site in enumerate(sites):
+        assert got[i] == pytest.approx(sum(max(0.0, d - float(vincenty_km(lat, lon, *site))) for lat, lon, d in points))
+
+
+def test_arriving_rows_merge_into_the_current_table(spark, sf_small):
+    typed = typed_incidents(spark, sf_small)
+    merged = merge_current(current_rows(typed.where("source = 'early'")), typed.where("source = 'recent'"))
+    assert_same_rows(merged.collect(), current_rows(typed).collect())

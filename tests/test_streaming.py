@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 from oracle import assert_same_rows
 
 from blotter.plans import dayparts, periods, stations
@@ -34,6 +35,12 @@ def test_first_report_per_id_keeps_one_row_per_id(spark, sf_small):
         periods.typed(spark, sf_small).select("incident_id").distinct().count()
 
 
+def test_repeats_in_a_batch_leave_its_first_row():
+    rows = pa.RecordBatch.from_pydict({"incident_id": ["b", None, "a", "b", None, "a"], "n": [1, 2, 3, 4, 5, 6]})
+    kept = list(jobs.first_of_batch(iter([rows, rows.slice(3), rows.slice(0, 0)])))
+    assert [b.column("n").to_pylist() for b in kept] == [[1, 2, 3], [4, 5, 6], []]
+
+
 def test_late_and_replaced_files_in_folders_all_count(spark, sf_small):
     """Tables as folders of part files: a file dated long ago is taken, and a replaced one counts with its new rows."""
     data, base = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
