@@ -10,6 +10,7 @@ compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -73,8 +74,12 @@ class WindowIndex:
         return spans, items
 
 
-def indexes(items: list[tuple[str, bytes]], window: int = WINDOW_WORDS) -> list[WindowIndex]:
-    """One index per window length: items shorter than a window are a single, shorter one."""
+@lru_cache(maxsize=1)
+def indexes(items: tuple[tuple[str, bytes], ...], window: int = WINDOW_WORDS) -> list[WindowIndex]:
+    """One index per window length: items shorter than a window are a single, shorter one.
+
+    A worker process keeps the last result for its next tasks.
+    """
     made: dict[int, WindowIndex] = {}
     for item_id, text in items:
         words = words_of(text)
@@ -112,7 +117,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None
     found = texts.packed(docs).select("row_", F.lit(0).cast("long").alias("n_words"), F.expr(nothing).alias("spans"),
                                       F.expr("cast(array() as array<string>)").alias("items"))
     for part in range(parts):
-        items = [(row[0], bytes(row[1])) for row in numbered.filter(F.col("part") == part).collect() if row[1]]
+        items = tuple((row[0], bytes(row[1])) for row in numbered.filter(F.col("part") == part).collect() if row[1])
         names = docs.columns if keep is None or part < parts - 1 else keep
         row = T.StructType([docs.schema[name] for name in names])
         schema = T.StructType([T.StructField("row_", row), *(found.schema[c] for c in ("n_words", "spans", "items"))])

@@ -3,6 +3,8 @@
 Each stage takes the documents that its predecessor kept and returns those that go
 on, with their columns; the last one adds each document's shard. Stages are written
 to the shared folder in between, so that a lost executor costs one stage at most.
+
+Every stage takes an empty table and gives one, and passes further columns of documents on.
 """
 
 from __future__ import annotations
@@ -14,27 +16,27 @@ from blotter.sources.storage import stored
 
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules; null and empty texts do."""
     return quality.drop_low_quality(docs, texts.read(spark, sf_dir, "labels"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
+    """Keep one document of every group of near copies; repeated rows and texts without words are such groups too."""
     return simhash.drop_near_duplicates(docs)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of benchmark items."""
+    """Drop documents that hold passages of benchmark items; null and empty texts hold none."""
     return decontamination.drop_contaminated(docs, texts.read(spark, sf_dir, "benchmark"))
 
 
 def mixed_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source supplies its share of words."""
+    """Repeat or leave out documents so that each source supplies its share of words; a null source is one too."""
     return mixing.mixed_documents(docs)
 
 
 def placed_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the name of each document's shard."""
+    """Add the name of each document's shard as the column `shard`; a null doc_id has a shard too."""
     return sharding.place(docs)
 
 
