@@ -14,11 +14,11 @@ def components(links: DataFrame) -> DataFrame:
     `links` has two columns of one orderable type, the larger node first; the result keeps the first one's name.
     In each round, every node points its larger neighbours and then its smaller ones to the smallest of all,
     until the links form stars. The number of rounds grows with the logarithm of a component's size.
-    The smallest are stored before each join, as Spark splits a hot key (a node with very many links) only if both
+    The links are stored first, as every round reads them twice, and the smallest before each join, as Spark splits a hot key (a node with very many links) only if both
     sides of the join come straight from a shuffle.
     """
     name = links.columns[0]
-    links, before = links.toDF("node", "least"), None
+    links, before = stored(links.toDF("node", "least"), "component-links"), None
     while True:
         both = links.union(links.select("least", "node"))
         smallest = stored(both.groupBy("node").agg(F.min("least").alias("root")), "component-smallest")

@@ -40,15 +40,21 @@ def cell(lat: Column, lon: Column, km: float) -> Column:
     return F.struct(band.alias("band"), F.pmod(_place(lon, cells), cells).alias("place"))
 
 
-def cells_nearby(lat: Column, lon: Column, km: float) -> Column:
-    """The distinct cells in which points at most `km` away can lie."""
+def cells_nearby(lat: Column, lon: Column, km: float, edge: float | None = None) -> Column:
+    """The distinct cells in which points at most `km` away can lie.
+
+    Cells are `km` wide, or `edge` if given, which must not be less: the wider they are, the fewer lie within reach.
+    """
+    edge = edge or km
+    steps = F.array(*(F.lit(side * km / edge) for side in (-1, 0, 1)))
+
     def in_band(step: Column) -> Column:
-        band = _band(lat, km) + step
-        cells = _cells_around(band, km)
-        return F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda side: F.struct(
-            band.alias("band"), F.pmod(_place(lon, cells) + side, cells).alias("place")))
+        band = F.floor((lat + 90) * (KM_PER_DEGREE / edge) + step).cast("int")
+        cells = _cells_around(band, edge)
+        return F.transform(steps, lambda side: F.struct(
+            band.alias("band"), F.pmod(F.floor((lon + 180) / 360 * cells + side).cast("int"), cells).alias("place")))
 
-    return F.array_distinct(F.flatten(F.transform(F.array(*map(F.lit, (-1, 0, 1))), in_band)))
+    return F.array_distinct(F.flatten(F.transform(steps, in_band)))
 
 
 def close_pairs(points: DataFrame, km: float, equal: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from raw_rows import data_folder
 
 from blotter.functions.geodesic import vincenty_km
-from blotter.operators.grid import close_pairs
+from blotter.operators.grid import cell, cells_nearby, close_pairs
 from blotter.operators.nearest_points import nearest_point
 from blotter.plans import patterns, places, refresh, stations
 from blotter.plans.common import typed
@@ -141,6 +141,17 @@ def test_reports_of_one_event(spark, folder):
     assert {r.event_id: tuple(r)[1:] for r in places.linked_reports(reports, km=0.4).collect()} == expected
 
 
+def test_wide_cells_leave_few_to_search_and_lose_none(spark):
+    rng = random.Random(5)
+    spots = [(rng.uniform(-90, 90), rng.choice([-180.0, 179.9999, rng.uniform(-180, 180)])) for _ in range(300)]
+    moved = [(*p, max(-90.0, min(90.0, p[0] + rng.uniform(-1, 1) / 1_200)), (p[1] + 180 + rng.uniform(-1, 1) / 1_200) % 360 - 180) for p in spots]
+    frame = spark.createDataFrame([m for m in moved if km(m[:2], m[2:]) <= 0.1], "lat double, lon double, o_lat double, o_lon double")
+    rows = frame.select(cells_nearby(frame.lat, frame.lon, 0.1, edge=2.0).alias("near"), cell(frame.o_lat, frame.o_lon, 2.0).alias("other")).collect()
+    assert len(rows) > 100 and all(r.other in r.near for r in rows)
+    # Two thirds lie at the date line, where cells end; cells as narrow as the distance would be nine each.
+    assert sum(len(r.near) for r in rows) < 2.5 * len(rows)
+
+
 def test_positions_from_the_same_address(spark, folder):
     rows = typed(spark, folder, ("location",)).collect()
     address = lambda r: " ".join((r.location or "").split()) or None
