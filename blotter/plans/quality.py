@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.dedup import asc_nulls_last, latest_nulls_last
+from blotter.operators.dedup import asc_nulls_last, latest_nulls_last, may_repeat
 from blotter.plans.common import RAW_INCIDENTS_SQL, TYPED_INCIDENTS_SQL
 from blotter.sources.storage import location_key, output_path, store_version, write_version
 from blotter.sources.tables import EXTRACTS, RAW_INCIDENT_COLUMNS, read_raw_incidents
@@ -114,15 +114,13 @@ def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report ids on two or more rows: copies or conflicting rows, which columns differ, which extracts.
 
-    Ids are counted alone first, and only rows of repeated ids go on. Then come
+    Ids are looked through first, and only rows of repeated ids go on. Then come
     two grouped aggregates, both with map-side partial results: identical raw
     rows collapse first, then each id summarises its distinct rows. A column
     differs when its distinct rows disagree, a null counting as a value.
     """
     raw = read_raw_incidents(spark, data_dir)
-    repeated = raw.groupBy("dr_no").count().where("count > 1").select(F.col("dr_no").alias("_id"))
-    raw = raw.join(repeated, F.col("dr_no").eqNullSafe(F.col("_id")), "left_semi")
-    rows = raw.groupBy(*RAW_INCIDENT_COLUMNS).agg(
+    rows = raw.where(may_repeat(raw, "dr_no")).groupBy(*RAW_INCIDENT_COLUMNS).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.bool_or(F.col("source") == "early").alias("_early"),
         F.bool_or(F.col("source") == "recent").alias("_recent"))

@@ -8,7 +8,7 @@ from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import vincenty_km
-from blotter.operators.dedup import asc_nulls_last, keep_first
+from blotter.operators.dedup import asc_nulls_last, keep_first, may_repeat
 from blotter.operators.joins import lookup_join
 from blotter.operators.nearest import nearest_distance, nearest_sites
 from blotter.plans.common import typed as typed_incidents
@@ -106,3 +106,11 @@ def test_arriving_rows_merge_into_the_current_table(spark, sf_small):
     typed = typed_incidents(spark, sf_small)
     merged = merge_current(current_rows(typed.where("source = 'early'")), typed.where("source = 'recent'"))
     assert_same_rows(merged.collect(), current_rows(typed).collect())
+
+
+def test_only_rows_with_repeated_keys_are_marked(spark):
+    keys = [str(i) for i in range(2_000)] + [str(i) for i in range(0, 2_000, 100)] + [None, None]
+    frame = spark.createDataFrame([(k,) for k in keys], "key string").repartition(4)
+    marked = [r.key for r in frame.where(may_repeat(frame, "key")).collect()]
+    repeated = [k for k in keys if keys.count(k) > 1]
+    assert all(marked.count(k) == 2 for k in set(repeated)) and len(marked) <= len(repeated) + 5
