@@ -105,10 +105,15 @@ def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct raw rows per extract with the number of identical copies of each."""
+    """Distinct raw rows per extract with the number of identical copies of each.
+
+    Only rows whose report id repeats can have copies, so only they are compared.
+    """
     raw = read_raw_incidents(spark, data_dir)
-    return (raw.groupBy("source", *RAW_INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-            .select("source", "dr_no", "date_rptd", "copies"))
+    repeats = may_repeat(raw, "dr_no")
+    columns = ["source", "dr_no", "date_rptd", "copies"]
+    compared = raw.where(repeats).groupBy("source", *RAW_INCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return compared.select(*columns).union(raw.where(~repeats).withColumn("copies", F.lit(1).cast("long")).select(*columns))
 
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
