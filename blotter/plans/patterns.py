@@ -17,6 +17,8 @@ from blotter.sources.tables import read_raw_incidents
 
 LEAST_INCIDENTS = 5
 ONE_INCIDENT_IN = 5_000
+# Rows of codes that a task holds in memory while sets are searched.
+TASK_ROWS = 100_000
 
 
 def recurring_sets(baskets: DataFrame, least: int) -> DataFrame:
@@ -27,6 +29,8 @@ def recurring_sets(baskets: DataFrame, least: int) -> DataFrame:
     total = baskets.count()
     if total < least:
         return baskets.select("codes", F.lit(0).cast("long").alias("incident_count")).limit(0)
+    # The search keeps all rows in memory, where they take many times their size in files.
+    baskets = baskets.repartition(max(baskets.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS)))
     # The share lies between two whole numbers of rows, so that rounding can't move the limit.
     model = FPGrowth(itemsCol="codes", minSupport=(least - 0.5) / total).fit(baskets)
     found = stored(model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("incident_count")), "code-sets")

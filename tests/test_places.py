@@ -227,3 +227,20 @@ def test_replaced_extract(spark, folder, tmp_path):
     assert refresh.load_extract(recent, "recent", table).isEmpty()
     now, expected = refresh.read_refreshed(spark, table), typed(spark, folder)
     assert now.drop("report_year").exceptAll(expected).isEmpty() and now.count() == expected.count()
+
+
+def test_search_for_code_sets_spreads_its_rows(spark, monkeypatch):
+    """The rows come from one file; no task may hold more of them than allowed."""
+    baskets = spark.createDataFrame([(["a", "b"] if i % 2 else ["a"],) for i in range(400)], "codes array<string>").coalesce(1)
+    held = []
+
+    class Watched(patterns.FPGrowth):
+        def fit(self, rows):
+            held.extend(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(patterns, "FPGrowth", Watched)
+    monkeypatch.setattr(patterns, "TASK_ROWS", 20)
+    found = {tuple(r.codes): r.incident_count for r in patterns.recurring_sets(baskets, 5).collect()}
+    assert found == {("a",): 400, ("a", "b"): 200}
+    assert sum(held) == 400 and max(held) <= 25
