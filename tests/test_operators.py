@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.geodesic import vincenty_km
 from blotter.operators.dedup import asc_nulls_last, keep_first, may_repeat
 from blotter.operators.joins import lookup_join
-from blotter.operators.nearest import nearest_distance, nearest_sites
+from blotter.operators.nearest import _nearest_matrix, nearest_distance, nearest_sites
 from blotter.plans.common import typed as typed_incidents
 from blotter.plans.models import candidate_gains
 from blotter.plans.quality import current_rows, merge_current
@@ -114,3 +114,13 @@ def test_only_rows_with_repeated_keys_are_marked(spark):
     marked = [r.key for r in frame.where(may_repeat(frame, "key")).collect()]
     repeated = [k for k in keys if keys.count(k) > 1]
     assert all(marked.count(k) == 2 for k in set(repeated)) and len(marked) <= len(repeated) + 5
+
+
+def test_only_sites_that_may_be_nearest_are_measured():
+    rng = np.random.default_rng(3)
+    points, sites = rng.uniform((-90, -180), (90, 180), (2_000, 2)), rng.uniform((-90, -180), (90, 180), (30, 2))
+    points[0], sites[1] = sites[0], sites[0]
+    exact = vincenty_km(points[:, :1], points[:, 1:], sites[:, 0], sites[:, 1])
+    found = np.concatenate([d for _, d in _nearest_matrix(*points.T, *sites.T)])
+    assert np.allclose(found.min(axis=1), exact.min(axis=1), rtol=0, atol=1e-9) and (found[0, :2] == 0).all()
+    assert np.isfinite(found).sum() < 1.2 * len(points)
