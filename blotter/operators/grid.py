@@ -57,6 +57,23 @@ def cells_nearby(lat: Column, lon: Column, km: float, edge: float | None = None)
     return F.array_distinct(F.flatten(F.transform(steps, in_band)))
 
 
+def dealt_to_cells(points: DataFrame, km: float, edge: float) -> DataFrame:
+    """Every row once for each cell of `cells_nearby`, with `band` and `place` of the cell and `own`, true in the point's own cell.
+
+    Ranges of numbers are exploded one after the other, which is much faster for many rows than an array of cells each.
+    """
+    reach, height = km / edge, (F.col("lat") + 90) * (KM_PER_DEGREE / edge)
+    banded = points.select("*", F.explode(F.sequence(F.floor(height - reach), F.floor(height + reach))).alias("band"))
+    banded = banded.withColumn("cells", _cells_around(F.col("band"), edge).cast("long"))
+    along = banded.withColumn("along", (F.col("lon") + 180) / 360 * F.col("cells"))
+    first, last = F.floor(F.col("along") - reach), F.floor(F.col("along") + reach)
+    # Near the poles a band has so few cells that the range could go round more than once.
+    ranged = along.select("*", F.explode(F.sequence(first, F.least(last, first + F.col("cells") - 1))).alias("step"))
+    place = F.pmod("step", "cells")
+    own = (F.col("band") == F.floor(height)) & (place == F.pmod(F.floor("along"), F.col("cells")))
+    return ranged.select(*points.columns, "band", place.alias("place"), own.alias("own"))
+
+
 def close_pairs(points: DataFrame, km: float, equal: Sequence[str] = ()) -> DataFrame:
     """All pairs of rows at most `km` apart (WGS-84 geodesic) and equal in the columns `equal`.
 

@@ -11,6 +11,7 @@ import pytest
 from raw_rows import data_folder
 
 from blotter.functions.geodesic import vincenty_km
+from blotter.operators import pair_counts
 from blotter.operators.grid import cell, cells_nearby, close_pairs
 from blotter.operators.nearest_points import nearest_point
 from blotter.plans import patterns, places, refresh, stations
@@ -108,6 +109,29 @@ def test_near_repeats(spark, folder):
         assert row.risk_ratio == (pytest.approx(row.pair_count / expected) if expected else None)
 
 
+@pytest.mark.parametrize("lat, lon", [(34.2, -118.0), (0.0, 180.0), (89.999, 20.0)])
+def test_pairs_are_counted_once_across_tiles(spark, monkeypatch, lat, lon):
+    """Many points on narrow tiles, also where longitudes wrap and at the pole, compared in small chunks."""
+    monkeypatch.setattr(pair_counts, "TILE_EDGE", 1.5)
+    monkeypatch.setattr(pair_counts, "_CHUNK_PAIRS", 100)
+    rng = random.Random(5)
+    wide = 0.01 / max(math.cos(math.radians(lat)), 1e-4)
+    points = [(min(round(lat + rng.uniform(-0.01, 0.01), 4), 90.0), (round(lon + rng.uniform(-wide, wide), 4) + 180) % 360 - 180) for _ in range(120)]
+    rows = {(rng.choice("ab"), *rng.choice(points), rng.randint(0, 60)): rng.randint(1, 3) for _ in range(300)}
+    expected = collections.Counter()
+    for (kind, *a, day), n in rows.items():
+        expected.update({(kind, 0, most): n * (n - 1) // 2 for most in (14, 28, 99)})
+    for ((kind, *a, day), n), ((other, *b, other_day), m) in itertools.combinations(rows.items(), 2):
+        apart = 0 if a == b else km(a, b)
+        if kind == other and apart <= 0.4:
+            band = 0 if apart == 0 else 1 if apart <= 0.2 else 2
+            expected.update({(kind, band, most): n * m for most in (14, 28, 99) if abs(day - other_day) <= most})
+    frame = spark.createDataFrame([(*row, n) for row, n in rows.items()], "kind string, lat double, lon double, day int, n long")
+    got = {(r.kind, r.band, most): count for r in pair_counts.close_pair_counts(frame, (0.0, 0.2, 0.4), (14, 28)).collect()
+           for most, count in zip((14, 28, 99), (*r.within, r.close)) if count}
+    assert got == {key: count for key, count in expected.items() if count} and len(got) > 12
+
+
 def grouped(nodes, linked):
     """Connected groups by repeated merging."""
     groups = [{n} for n in nodes]
