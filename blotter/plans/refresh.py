@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.quality import store_typed
-from blotter.sources.storage import latest_version, store_version
+from blotter.sources.storage import latest_version, store_version, stored
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_SCHEMA
 from blotter.sources.typed import type_incidents
 
@@ -53,7 +53,7 @@ def load_extract(raw: DataFrame, source: str, table: str) -> DataFrame:
         old = spark.read.parquet(latest_version(spark, part + "-digest"))
     except AnalysisException:  # the first copy
         old = None
-    new = raw_digest(raw)
+    new = stored(raw_digest(raw), "extract-digest")
     changes = store_version(changed_ids(spark.createDataFrame([], DIGEST) if old is None else old, new), part + "-changes")
     if old is None or not changes.isEmpty():
         labelled = raw.select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)

@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from raw_rows import data_folder
 
@@ -16,6 +17,7 @@ from blotter.operators.grid import cell, cells_nearby, close_pairs
 from blotter.operators.nearest_points import nearest_point
 from blotter.plans import patterns, places, refresh, stations
 from blotter.plans.common import typed
+from blotter.sources.tables import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -132,6 +134,19 @@ def test_pairs_are_counted_once_across_tiles(spark, monkeypatch, lat, lon):
     assert got == {key: count for key, count in expected.items() if count} and len(got) > 12
 
 
+def test_loading_reads_an_extract_once_for_its_digest_and_once_for_the_table(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        reads.add(1)
+        return value
+
+    rows = [tuple(str(i) if c == "dr_no" else None for c in RAW_INCIDENT_COLUMNS) for i in range(50)]
+    raw = spark.createDataFrame(rows, RAW_INCIDENT_SCHEMA).withColumn("dr_no", F.udf(seen, "string").asNondeterministic()("dr_no"))
+    assert refresh.load_extract(raw, "early", str(tmp_path)).count() == 50
+    assert reads.value == 100
+
+
 def grouped(nodes, linked):
     """Connected groups by repeated merging."""
     groups = [{n} for n in nodes]
