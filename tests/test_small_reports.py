@@ -113,6 +113,24 @@ def test_text_cells_survive_csv(spark, tmp_path):
     assert sorted(map(tuple, read_csv(spark, f"{tmp_path}/income", INCOME_SCHEMA).collect())) == rows
 
 
+def test_tasks_share_a_large_csv_file(spark, tmp_path):
+    from blotter.sources.tables import INCOME_SCHEMA, read_csv
+    header, size = "Zip Code,Community,Estimated Median Income\n", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    lines = [f'{i},"Old ""Mill"", north",{i}' for i in range(5000)]
+    (tmp_path / "plain.csv").write_text(header + "\n".join(lines))
+    # A stray quote and then a cell that goes on in the next line, made up for the test.
+    (tmp_path / "broken.csv").write_text(header + "\n".join([*lines, '5000,5","two\nlines"']))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        plain, broken = (read_csv(spark, f"{tmp_path}/{name}.csv", INCOME_SCHEMA) for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 5
+        rows = {(str(i), 'Old "Mill", north', str(i)) for i in range(5000)}
+        assert plain.count() == 5000 and set(map(tuple, plain.collect())) == rows
+        assert broken.count() == 5001 and set(map(tuple, broken.collect())) == rows | {("5000", '5"', "two\nlines")}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_standard_reports_from_csv_equal_those_from_the_tables(spark, folder, tmp_path):
     for name in ("crimes_early", "crimes_recent", "geocodes", "income_2015", "stations"):
         spark.read.parquet(f"{folder}/{name}.parquet").write.option("header", True).option("escape", '"').csv(f"{tmp_path}/in/{name}.csv")
