@@ -2,8 +2,8 @@
 
 A rule names a host, which stands for its subdomains too, and the beginning of the path;
 of several that fit, the longest decides. All other addresses are judged by logistic
-regression on hashed character n-grams of host and path, learned from a small table of
-labelled addresses (`url_examples`).
+regression on hashed character n-grams of the words in host and path, learned from a small
+table of labelled addresses (`url_examples`).
 """
 
 from __future__ import annotations
@@ -50,15 +50,19 @@ def deciding_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]] =
 
 
 def grams(host: Column, path: Column) -> Column:
-    """All runs of 3 to 5 characters of an address, host and path marked off from each other."""
-    marked = F.concat(F.lit("^"), host, F.lit("$"), texts.ascii_lower(path))
+    """All runs of 3 to 5 characters within the words of an address, whose ends are marked.
+
+    Numbers, punctuation and the order of words say little about an address, and few examples can't show that.
+    """
+    words = F.array_distinct(F.split(F.concat(host, F.lit("/"), texts.ascii_lower(path)), r"[^\p{L}\p{M}]+"))
+    marked = F.concat(F.lit("^"), F.array_join(words, "$ ^"), F.lit("$"))
 
     def runs(chars: Column) -> Column:
         return F.flatten(F.array(*(F.transform(
             F.filter(F.sequence(F.lit(0), F.size(chars)), lambda i: i + n <= F.size(chars)),
             lambda i: F.concat(*(F.get(chars, i + k) for k in range(n)))) for n in GRAM_CHARS)))
 
-    return texts.let(F.split(marked, ""), runs)
+    return F.filter(texts.let(F.split(marked, ""), runs), lambda run: ~run.contains(" "))
 
 
 def _counted(addresses: DataFrame) -> DataFrame:
