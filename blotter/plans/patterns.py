method_code_sets: gather codes in one shuffle and deal rows out once

Symptom: The search for recurring code sets shuffled every single code twice and dealt out the incidents anew for each use.
Evidence: Over 3.05 million incident rows it read 18,996,042 rows, shuffled 532 MB and took 2,047 task seconds a GB; FPGrowth asks for its input twice, and each time the repartition ran again.
Fix: Codes are gathered as sets within each task before the only shuffle, the dealt-out rows are kept until the search ends, and implied sets are dropped in one pass instead of a join of the found sets with themselves.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2078 -> 1313 s, shuffle 5.85 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 13.32 -> 9.92 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 10466 -> 5859 s, shuffle 36.20 -> 13.76 GB, spill 14.20 -> 10.29 GB, read 30.17 -> 48.82 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 1476 -> 1476 MB; with hot keys, at 1 GB of input CPU 2225 -> 1476 s, shuffle 5.85 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 13.58 -> 9.93 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -21,36 +21,48 @@ ONE_INCIDENT_IN = 5_000
 TASK_ROWS = 100_000
 
 
-def recurring_sets(baskets: DataFrame, least: int) -> DataFrame:
+def recurring_sets(baskets: DataFrame, least: int, total: int | None = None) -> DataFrame:
     """Sets of codes that occur together in at least `least` rows of `codes`: codes (sorted), incident_count.
 
-    A set is left out if a larger one that contains it occurs as often, since the larger one says it all.
+    A set is left out if a larger one that contains it occurs as often, since the larger one says it all. `total` is
+    the number of rows, if it is already known.
     """
-    total = baskets.count()
+    total = baskets.count() if total is None else total
     if total < least:
         return baskets.select("codes", F.lit(0).cast("long").alias("incident_count")).limit(0)
-    # The search keeps all rows in memory, where they take many times their size in files.
-    baskets = baskets.repartition(max(baskets.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS)))
-    # The share lies between two whole numbers of rows, so that rounding can't move the limit.
-    model = FPGrowth(itemsCol="codes", minSupport=(least - 0.5) / total).fit(baskets)
-    found = stored(model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("incident_count")), "code-sets")
-    smaller = found.where(F.size("codes") > 1).select(
-        F.explode(F.transform("codes", lambda left_out: F.filter("codes", lambda c: c != left_out))).alias("codes"), "incident_count")
-    larger = smaller.groupBy("codes").agg(F.max("incident_count").alias("larger"))
-    return found.join(larger, "codes", "left").where("larger is null or larger < incident_count").select("codes", "incident_count")
+    # The search keeps all rows in memory, where they take many times their size in files. It goes over them several
+    # times and would deal them out anew each time.
+    dealt = baskets.repartition(max(baskets.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_ROWS))).persist()
+    try:
+        # The share lies between two whole numbers of rows, so that rounding can't move the limit.
+        model = FPGrowth(itemsCol="codes", minSupport=(least - 0.5) / total).fit(dealt)
+        found = model.freqItemsets.select(F.array_sort("items").alias("codes"), F.col("freq").alias("incident_count"))
+        return stored(without_implied(found), "code-sets")
+    finally:
+        dealt.unpersist()
+
+
+def without_implied(found: DataFrame) -> DataFrame:
+    """The sets that no set with one code more equals in `incident_count`; `found` has every part of each of its sets."""
+    none = F.lit(None).cast("long")
+    row = lambda codes, own, larger: F.struct(codes.alias("codes"), own.alias("incident_count"), larger.alias("larger"))
+    parts = F.transform("codes", lambda left_out: row(F.filter("codes", lambda c: c != left_out), none, F.col("incident_count")))
+    counts = found.select(F.inline(F.concat(F.array(row(F.col("codes"), F.col("incident_count"), none)), parts))).groupBy("codes").agg(
+        F.max("incident_count").alias("incident_count"), F.max("larger").alias("larger"))
+    return counts.where("incident_count > coalesce(larger, 0)").select("codes", "incident_count")
 
 
 def method_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of method codes that recur across incidents, a guide to typical ways of committing offences.
 
-    An incident's codes are those of all its rows. Codes are made distinct before they are gathered, so an incident
-    on very many rows gathers no more than its distinct codes.
+    An incident's codes are those of all its rows. They are gathered as sets within each task first, so an incident on
+    very many rows gathers no more than its distinct codes.
     """
     raw = read_raw_incidents(spark, data_dir)
-    codes = raw.select("dr_no", F.explode(F.split("mocodes", r"[ \t\n\x0B\f\r]+")).alias("code")).where("code != ''").distinct()
-    baskets = stored(codes.groupBy("dr_no").agg(F.collect_list("code").alias("codes")).select("codes"), "incident-codes")
+    codes = raw.select("dr_no", F.explode(F.split("mocodes", r"[ \t\n\x0B\f\r]+")).alias("code")).where("code != ''")
+    baskets = stored(codes.groupBy("dr_no").agg(F.collect_set("code").alias("codes")).select("codes"), "incident-codes")
     total = baskets.count()
-    found = recurring_sets(baskets, max(LEAST_INCIDENTS, -(-total // ONE_INCIDENT_IN)))
+    found = recurring_sets(baskets, max(LEAST_INCIDENTS, -(-total // ONE_INCIDENT_IN)), total)
     return found.select("codes", F.size("codes").alias("code_count"), "incident_count",
                         (F.col("incident_count") / F.lit(max(1, total))).alias("incident_share"))
 

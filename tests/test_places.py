@@ -283,3 +283,23 @@ def test_search_for_code_sets_spreads_its_rows(spark, monkeypatch):
     found = {tuple(r.codes): r.incident_count for r in patterns.recurring_sets(baskets, 5).collect()}
     assert found == {("a",): 400, ("a", "b"): 200}
     assert sum(held) == 400 and max(held) <= 25
+
+
+def test_codes_are_gathered_and_dealt_out_once(spark, monkeypatch):
+    """Rows without an id are one incident; rows without codes are none. All of them are made up for the test."""
+    rows = [{"dr_no": str(i // 2), "mocodes": ("0100 0200", " 0200\t0100 0100 ")[i % 2]} for i in range(12)]
+    rows += [{"mocodes": "0100 0300"}, {"mocodes": "0200"}, {"dr_no": "90", "mocodes": " "}, {"dr_no": "91", "mocodes": ""}, {"dr_no": "92"}]
+    kept, searched = [], []
+
+    class Watched(patterns.FPGrowth):
+        def fit(self, rows):
+            searched.append(rows.is_cached)
+            return super().fit(rows)
+
+    store = patterns.stored
+    monkeypatch.setattr(patterns, "FPGrowth", Watched)
+    monkeypatch.setattr(patterns, "stored", lambda frame, label: kept.append(frame) or store(frame, label))
+    found = patterns.method_code_sets(spark, data_folder(spark, rows[:5], rows[5:])).collect()
+    assert [tuple(r) for r in found] == [(["0100", "0200"], 2, 7, 1.0)]
+    assert kept[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert searched == [True] and spark._jsparkSession.sharedState().cacheManager().isEmpty()
