@@ -14,6 +14,8 @@ from blotter.sources.typed import PARSED_FROM, TYPED_COLUMNS, type_incidents
 
 # Upper bound on the files of one report year in a stored table.
 YEAR_FILES = 64
+# Rows of a page, the smallest part of a stored table's file that readers can skip.
+PAGE_ROWS = 2_000
 
 
 def cast_failure_audit(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -42,14 +44,16 @@ def store_typed(raw: DataFrame, out_dir: str) -> DataFrame:
     """Type raw rows, write them partitioned by `report_year`, and return the table as read back from storage.
 
     The column `unparsed` names a row's typed columns whose raw text could not be parsed. Rows are dealt out by year
-    and a salt, so that a year has at most `YEAR_FILES` files, however many tasks read the extracts.
+    and a salt, so that a year has at most `YEAR_FILES` files, however many tasks read the extracts. Within a file they are
+    sorted by weapon, so that reports on armed incidents skip most pages of the others.
     """
     unparsed = F.array(*(F.when(F.col(f"raw_{t}").isNotNull() & F.col(t).isNull(), F.lit(t)) for t in PARSED_FROM))
     named = raw.select("*", *(F.col(r).alias(f"raw_{t}") for t, r in PARSED_FROM.items()))
     typed = type_incidents(named, carry=tuple(f"raw_{t}" for t in PARSED_FROM)).select(
         *TYPED_COLUMNS, F.array_compact(unparsed).alias("unparsed"), F.year("reported_at").alias("report_year"))
     salt = F.pmod(F.xxhash64(*TYPED_COLUMNS), F.lit(YEAR_FILES))
-    return store_version(typed.repartition("report_year", salt), out_dir, ["report_year"])
+    dealt = typed.repartition("report_year", salt).sortWithinPartitions("report_year", "weapon_code")
+    return store_version(dealt, out_dir, ["report_year"], **{"parquet.page.row.count.limit": PAGE_ROWS})
 
 
 def stored_failures(typed: DataFrame) -> DataFrame:

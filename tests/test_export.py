@@ -35,6 +35,19 @@ def test_one_year_reads_one_partition(spark, sf_small):
     assert "PartitionFilters: [isnotnull(report_year" in plan
 
 
+def test_reports_on_armed_incidents_skip_the_others(spark):
+    """One incident in ten has a weapon, one in fifty no readable report date; all are made up for the test."""
+    cells = {"dr_no": "string(id)", "weapon_used_cd": "if(id % 10 = 0, '102', null)", "lat": "'34.5'", "lon": "'-118'",
+             "date_rptd": "if(id % 50 = 1, 'soon', '01/05/2015 12:00:00 AM')"}
+    raw = spark.range(40_000).selectExpr("'early' source", *(f"{cells.get(c, 'string(null)')} {c}" for c in RAW_INCIDENT_SCHEMA.names))
+    table = quality.store_typed(raw, tempfile.mkdtemp(prefix="run-"))
+    assert table.count() == 40_000 and table.where("report_year is null and unparsed = array('reported_at')").count() == 800
+    armed = table.where("weapon_code is not null").select("incident_id")
+    assert len(armed.collect()) == 4_000
+    scan = armed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 def test_empty_extracts_give_an_empty_typed_table(spark):
     data, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     for table in EXTRACTS:
