@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.quality import store_typed
-from blotter.sources.storage import latest_version, store_version, stored
+from blotter.sources.storage import finish_version, latest_version, store_version, write_draft
 from blotter.sources.tables import RAW_INCIDENT_COLUMNS, RAW_INCIDENT_SCHEMA
 from blotter.sources.typed import type_incidents
 
@@ -31,13 +31,17 @@ def raw_digest(raw: DataFrame) -> DataFrame:
 
 
 def changed_ids(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Report ids whose rows differ between two digests: dr_no, change (added, withdrawn, changed), old_rows, new_rows."""
+    """Report ids whose rows differ between two digests: dr_no, change (added, withdrawn, changed), old_rows, new_rows.
+
+    A digest has each row once. So hashes of its rows and their copies, joined by exclusive or over both digests, leave
+    zero only where an id has the same rows in both. No row needs to meet its counterpart.
+    """
     none = F.lit(0).cast("long")
-    both = (old.select("dr_no", "row", F.col("copies").alias("old"), none.alias("new"))
-            .unionByName(new.select("dr_no", "row", none.alias("old"), F.col("copies").alias("new"))))
-    rows = both.groupBy("dr_no", "row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
-    ids = rows.groupBy("dr_no").agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"),
-                                    F.bool_or(F.col("old") != F.col("new")).alias("differs")).where("differs")
+    both = (old.select("dr_no", "row", "copies", F.col("copies").alias("old"), none.alias("new"))
+            .unionByName(new.select("dr_no", "row", "copies", none.alias("old"), F.col("copies").alias("new"))))
+    ids = both.groupBy("dr_no").agg(F.sum("old").alias("old_rows"), F.sum("new").alias("new_rows"),
+                                    F.bit_xor(F.xxhash64("row", "copies")).alias("a"),
+                                    F.bit_xor(F.xxhash64(F.lit("id"), "row", "copies")).alias("b")).where("a != 0 or b != 0")
     change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "withdrawn").otherwise("changed")
     return ids.select("dr_no", change.alias("change"), "old_rows", "new_rows")
 
@@ -45,21 +49,22 @@ def changed_ids(old: DataFrame, new: DataFrame) -> DataFrame:
 def load_extract(raw: DataFrame, source: str, table: str) -> DataFrame:
     """Make `raw` the table's only rows of `source`, and return the report ids that this adds, changes or withdraws.
 
-    `raw` has the raw incident columns. A copy with the same rows as the one loaded last writes nothing. A run that
-    stops halfway leaves the old copy in place; run it again.
+    `raw` has the raw incident columns. A copy with the same rows as the one loaded last leaves the table as it is. A run
+    that stops halfway leaves the old copy in place; run it again.
     """
     spark, part = raw.sparkSession, posixpath.join(table, source)
     try:
         old = spark.read.parquet(latest_version(spark, part + "-digest"))
     except AnalysisException:  # the first copy
         old = None
-    new = stored(raw_digest(raw), "extract-digest")
+    draft = write_draft(raw_digest(raw), part + "-digest")
+    new = spark.read.schema(DIGEST).parquet(draft)
     changes = store_version(changed_ids(spark.createDataFrame([], DIGEST) if old is None else old, new), part + "-changes")
     if old is None or not changes.isEmpty():
         labelled = raw.select(F.lit(source).alias("source"), *RAW_INCIDENT_COLUMNS)
         store_typed(labelled, part)
         # The digest comes last: only with it the copy counts as loaded.
-        store_version(new, part + "-digest")
+        finish_version(spark, draft)
     return changes
 
 

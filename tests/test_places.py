@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from raw_rows import data_folder
@@ -268,6 +269,27 @@ def test_replaced_extract(spark, folder, tmp_path):
     assert now.drop("report_year").exceptAll(expected).isEmpty() and now.count() == expected.count()
 
 
+def test_digests_are_compared_in_one_shuffle_and_stored_once(spark, tmp_path):
+    """Ids without a value, repeated rows, and a row that only lost a copy; all are made up for the test."""
+    rows = lambda *cells: spark.createDataFrame([tuple(dict(zip(("dr_no", "area"), c)).get(k) for k in RAW_INCIDENT_COLUMNS) for c in cells], RAW_INCIDENT_SCHEMA)
+    old = rows((None, "1"), ("1", "1"), ("1", "1"), ("2", "1"), ("2", "1"), ("2", "2"), ("3", None), ("4", "4"), ("4", "5"))
+    new = rows((None, "2"), ("1", "1"), ("2", "2"), ("2", "1"), ("2", "1"), ("3", ""), ("4", "5"), ("4", "4"), ("5", "5"), ("5", "5"))
+    changes = refresh.changed_ids(refresh.raw_digest(old).localCheckpoint(), refresh.raw_digest(new).localCheckpoint())
+    expected = {(None, "changed", 1, 1), ("1", "changed", 2, 1), ("3", "changed", 1, 1), ("5", "added", 0, 2)}
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert set(map(tuple, changes.collect())) == expected
+    written = []
+    with pytest.MonkeyPatch.context() as patch:
+        write = DataFrameWriter.parquet
+        patch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(path) or write(self, path, *a, **k))
+        refresh.load_extract(old, "recent", f"{tmp_path}/table")
+        assert sum("-digest" in path and "/finished/" not in path for path in written) == 1
+        assert set(map(tuple, refresh.load_extract(new, "recent", f"{tmp_path}/table").collect())) == expected
+        written.clear()
+        assert refresh.load_extract(new.repartition(3), "recent", f"{tmp_path}/table").isEmpty()
+        assert not any("/table/recent/" in path or "/recent-digest/finished/" in path for path in written)
+
+
 def test_search_for_code_sets_spreads_its_rows(spark, monkeypatch):
     """The rows come from one file; no task may hold more of them than allowed."""
     baskets = spark.createDataFrame([(["a", "b"] if i % 2 else ["a"],) for i in range(400)], "codes array<string>").coalesce(1)
